@@ -141,3 +141,155 @@ def target_list(
         prefecture_codes, min_employees, max_employees, industry_codes, crm_linked,
         min_composite, hiring_only, as_of, k,
     )
+
+
+# Reference SQL (DuckDB) over the stored tables, used to check the jobs above.
+# Scores are rounded with printf('%.4f'), which rounds the exact binary value
+# half-to-even like Python's round().
+
+
+def features_sql(as_of: str = "2024-06-30") -> str:
+    age = f"(DATE '{as_of}' - CAST(activity_date AT TIME ZONE 'UTC' AS DATE))"
+    return f"""
+SELECT company_id,
+  count(DISTINCT activity_id) FILTER (WHERE activity_type = 'job_posting' AND {age} BETWEEN 0 AND 29)::INTEGER AS job_postings_30d,
+  count(DISTINCT activity_id) FILTER (WHERE activity_type = 'job_posting' AND {age} BETWEEN 30 AND 59)::INTEGER AS job_postings_prev_30d,
+  count(DISTINCT activity_id) FILTER (WHERE activity_type = 'funding' AND {age} BETWEEN 0 AND 89)::INTEGER AS funding_events_90d,
+  count(DISTINCT activity_id) FILTER (WHERE activity_type = 'news' AND {age} BETWEEN 0 AND 29)::INTEGER AS news_mentions_30d
+FROM activities GROUP BY company_id
+"""
+
+
+def growth_sql(as_of: str = "2024-06-30", days: int = 90) -> str:
+    return f"""
+WITH h AS (
+  SELECT company_id, observed_on, employee_count, snapshot_id FROM headcounts
+  WHERE employee_count IS NOT NULL AND observed_on <= DATE '{as_of}'),
+latest AS (
+  SELECT company_id, arg_max(employee_count, (observed_on, snapshot_id)) AS latest_count FROM h GROUP BY company_id),
+base AS (
+  SELECT company_id, arg_max(employee_count, (observed_on, snapshot_id)) AS base_count FROM h
+  WHERE observed_on <= DATE '{as_of}' - INTERVAL {days} DAY GROUP BY company_id)
+SELECT ids.company_id, latest.latest_count::INTEGER AS latest_count, base.base_count::INTEGER AS base_count,
+  CASE WHEN latest.latest_count IS NULL OR base.base_count IS NULL OR base.base_count = 0 THEN 0.0
+       ELSE latest.latest_count::DOUBLE / base.base_count - 1.0 END AS employee_growth_rate
+FROM (SELECT DISTINCT company_id FROM headcounts) ids
+LEFT JOIN latest USING (company_id) LEFT JOIN base USING (company_id)
+"""
+
+
+def _clamp(x: str) -> str:
+    return f"greatest(0.0, least(1.0, {x}))"
+
+
+def _r4(x: str) -> str:
+    return f"printf('%.4f', {x})::DOUBLE"
+
+
+def scores_from_features_sql(features: str, as_of: str = "2024-06-30") -> str:
+    """Scores over a relation with company_id, the four counts and g."""
+    hiring = _clamp(
+        "(CASE WHEN job_postings_prev_30d = 0 THEN (CASE WHEN job_postings_30d > 0 THEN 1.0 ELSE 0.0 END) "
+        "ELSE job_postings_30d::DOUBLE / job_postings_prev_30d END) / 3.0"
+    )
+    growth = _clamp("g / 0.5")
+    funding = _clamp("funding_events_90d / 2.0")
+    news = _clamp("news_mentions_30d / 10.0")
+    return f"""
+SELECT company_id, DATE '{as_of}' AS score_date,
+  {_r4(hiring)} AS hiring_intent, {_r4(growth)} AS growth_intent, {_r4(funding)} AS funding_intent,
+  {_r4(f"0.35 * {hiring} + 0.30 * {growth} + 0.25 * {funding} + 0.10 * {news}")} AS composite_score,
+  'v1.0.0' AS model_version, job_postings_30d
+FROM ({features})
+"""
+
+
+def mart_features_sql(as_of: str = "2024-06-30") -> str:
+    return f"""
+SELECT ids.company_id,
+  coalesce(f.job_postings_30d, 0) AS job_postings_30d, coalesce(f.job_postings_prev_30d, 0) AS job_postings_prev_30d,
+  coalesce(f.funding_events_90d, 0) AS funding_events_90d, coalesce(f.news_mentions_30d, 0) AS news_mentions_30d,
+  coalesce(g.employee_growth_rate, 0.0) AS g
+FROM (SELECT DISTINCT company_id FROM companies) ids
+LEFT JOIN ({features_sql(as_of)}) f USING (company_id)
+LEFT JOIN ({growth_sql(as_of)}) g USING (company_id)
+"""
+
+
+def intent_mart_sql(as_of: str = "2024-06-30") -> str:
+    return f"""
+SELECT company_id, score_date, hiring_intent, growth_intent, funding_intent, composite_score, model_version
+FROM ({scores_from_features_sql(mart_features_sql(as_of), as_of)})
+"""
+
+
+ACTIVITY_FEATURES_SQL = features_sql()
+
+EMPLOYEE_GROWTH_SQL = growth_sql()
+
+EMPLOYEE_TREND_SQL = """
+WITH d AS (
+  SELECT company_id, observed_on, employee_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY company_id, observed_on ORDER BY snapshot_id DESC) AS rn
+    FROM headcounts WHERE employee_count IS NOT NULL) WHERE rn = 1)
+SELECT company_id, observed_on, employee_count,
+  lag(observed_on) OVER w AS previous_on, lag(employee_count) OVER w AS previous_count,
+  (employee_count - lag(employee_count) OVER w)::INTEGER AS change,
+  CASE WHEN lag(employee_count) OVER w IS NULL OR lag(employee_count) OVER w = 0 THEN NULL
+       ELSE (employee_count - lag(employee_count) OVER w)::DOUBLE / lag(employee_count) OVER w END AS change_rate
+FROM d WINDOW w AS (PARTITION BY company_id ORDER BY observed_on)
+"""
+
+HIRING_INTENT_SQL = f"""
+SELECT company_id, hiring_intent FROM ({scores_from_features_sql(
+    f"SELECT *, 0.0 AS g FROM ({features_sql()})")})
+"""
+
+FUNDING_INTENT_SQL = f"""
+SELECT company_id, funding_intent FROM ({scores_from_features_sql(
+    f"SELECT *, 0.0 AS g FROM ({features_sql()})")})
+"""
+
+GROWTH_INTENT_SQL = f"""
+SELECT company_id, growth_intent FROM ({scores_from_features_sql(
+    f"SELECT company_id, 0 AS job_postings_30d, 0 AS job_postings_prev_30d, 0 AS funding_events_90d, "
+    f"0 AS news_mentions_30d, employee_growth_rate AS g FROM ({growth_sql()})")})
+"""
+
+HIRING_RESUMED_SQL = f"""
+SELECT company_id, job_postings_30d, job_postings_prev_30d FROM ({features_sql()})
+WHERE job_postings_30d > 0 AND job_postings_prev_30d = 0
+"""
+
+INTENT_SCORE_SQL = f"""
+SELECT company_id, score_date, hiring_intent, growth_intent, funding_intent, composite_score, model_version
+FROM ({scores_from_features_sql(f'''
+  SELECT coalesce(f.company_id, g.company_id) AS company_id,
+    coalesce(f.job_postings_30d, 0) AS job_postings_30d, coalesce(f.job_postings_prev_30d, 0) AS job_postings_prev_30d,
+    coalesce(f.funding_events_90d, 0) AS funding_events_90d, coalesce(f.news_mentions_30d, 0) AS news_mentions_30d,
+    coalesce(g.employee_growth_rate, 0.0) AS g
+  FROM ({features_sql()}) f FULL OUTER JOIN ({growth_sql()}) g ON f.company_id = g.company_id''')})
+"""
+
+INTENT_MART_SQL = intent_mart_sql()
+
+INTENT_BACKFILL_SQL = "\nUNION ALL\n".join(
+    intent_mart_sql(d.isoformat()) for d in date_range("2024-06-01", "2024-06-30")
+)
+
+TOP_INTENT_COMPANIES_SQL = f"""
+SELECT row_number() OVER (ORDER BY s.composite_score DESC, s.company_id)::INTEGER AS rank,
+  s.company_id, c.company_name, s.composite_score, s.hiring_intent, s.growth_intent, s.funding_intent
+FROM ({intent_mart_sql()}) s JOIN companies c USING (company_id)
+QUALIFY rank <= 20
+"""
+
+TARGET_LIST_SQL = f"""
+SELECT row_number() OVER (ORDER BY s.composite_score DESC, c.company_id)::INTEGER AS rank,
+  c.company_id, c.company_name, c.prefecture_code, c.industry_code, c.employee_count, s.composite_score
+FROM companies c JOIN ({scores_from_features_sql(mart_features_sql())}) s USING (company_id)
+WHERE c.prefecture_code IN ('13', '14') AND c.employee_count BETWEEN 50 AND 999
+  AND (c.salesforce_account_id IS NOT NULL OR c.hubspot_company_id IS NOT NULL)
+  AND s.composite_score >= 0.3
+QUALIFY rank <= 1000
+"""

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kigyo.functions.text import PY_WHITESPACE
 from kigyo.functions.text import name_match_key as _name_match_key
 from kigyo.functions.text import normalize_company_name as _normalize_company_name
 from kigyo.operators import contacts as cops
@@ -174,3 +175,193 @@ def crm_attribute_export(
     companies = _companies(spark, root)
     scores = _intent_mart(companies, read_table(spark, root, "activities"), read_table(spark, root, "headcounts"), as_of)
     return mops.crm_attribute_export(companies, read_table(spark, root, "code_lists"), scores, since)
+
+
+# Reference SQL (DuckDB) over the stored tables, used to check the jobs above.
+
+_NAME_KEY = "regexp_replace(regexp_replace(company_name, '^ +| +$', '', 'g'), '^(株式会社|（株）|\\(株\\))', '')"
+
+NAME_MATCH_KEY_SQL = f"""
+SELECT lead_id, delivered_at, company_name, {_NAME_KEY} AS match_key FROM leads
+"""
+
+SIZE_SEGMENT_SQL = """
+SELECT company_id, employee_count,
+  CASE WHEN employee_count IS NULL THEN NULL WHEN employee_count < 50 THEN 'small'
+       WHEN employee_count < 300 THEN 'mid' ELSE 'enterprise' END AS size_segment
+FROM companies
+"""
+
+_REGION = """CASE WHEN {p} IS NULL OR {p} = '' THEN NULL
+  WHEN {p} IN ('東京都', '神奈川県', '埼玉県', '千葉県', '茨城県', '栃木県', '群馬県') THEN 'kanto'
+  WHEN {p} IN ('大阪府', '京都府', '兵庫県', '奈良県', '滋賀県', '和歌山県') THEN 'kansai'
+  ELSE 'other' END"""
+
+PREFECTURE_REGION_SQL = f"""
+SELECT c.company_id, p.name AS prefecture, {_REGION.format(p="p.name")} AS region
+FROM companies c LEFT JOIN (SELECT DISTINCT code, name FROM code_lists WHERE kind = 'prefecture') p
+  ON c.prefecture_code = p.code
+"""
+
+DIM_COMPANY_SQL = f"""
+SELECT c.company_id, c.company_name, c.corporate_number, c.prefecture_code, p.name AS prefecture_name,
+  {_REGION.format(p="p.name")} AS region, c.industry_code, i.name AS industry_name,
+  i.parent_code AS industry_division, c.employee_count
+FROM companies c
+LEFT JOIN (SELECT DISTINCT code, name FROM code_lists WHERE kind = 'prefecture') p ON c.prefecture_code = p.code
+LEFT JOIN (SELECT DISTINCT code, name, parent_code FROM code_lists WHERE kind = 'industry') i ON c.industry_code = i.code
+"""
+
+_ERRORS = """list_filter([
+  CASE WHEN company_name IS NULL OR company_name = '' THEN 'company_name is required' END,
+  CASE WHEN coalesce(corporate_number, '') <> '' AND NOT regexp_matches(corporate_number, '^\\p{Nd}{13}\\n?$')
+       THEN 'invalid corporate_number: ' || corporate_number END,
+  CASE WHEN coalesce(postal_code, '') <> '' AND NOT regexp_matches(postal_code, '^\\p{Nd}{3}-?\\p{Nd}{4}\\n?$')
+       THEN 'invalid postal_code: ' || postal_code END,
+  CASE WHEN employee_count < 0 THEN 'employee_count must be a non-negative integer' END
+], lambda x: x IS NOT NULL)"""
+
+VALIDATE_COMPANIES_SQL = f"SELECT company_id, {_ERRORS} AS errors FROM companies"
+
+VALIDATION_FAILURES_SQL = f"""
+SELECT company_id, company_name, corporate_number, postal_code, employee_count, errors FROM (
+  SELECT *, {_ERRORS} AS errors FROM companies) WHERE len(errors) > 0
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT count(*) AS total, count(*) FILTER (WHERE len(errors) = 0) AS passed,
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE (count(*) FILTER (WHERE len(errors) = 0))::DOUBLE / count(*) END AS pass_rate,
+  CASE WHEN count(*) = 0 THEN false ELSE (count(*) FILTER (WHERE len(errors) = 0))::DOUBLE / count(*) >= 0.995 END AS ok
+FROM ({VALIDATE_COMPANIES_SQL})
+"""
+
+QUALITY_GATE_SQL = f"""
+SELECT total, passed, pass_rate, ok, total > 0 AND NOT ok AS breached FROM ({VALIDATION_SUMMARY_SQL})
+"""
+
+CONSTRAINT_AUDIT_SQL = """
+SELECT 'pk_company_id' AS check_name, coalesce(sum(n) FILTER (WHERE company_id IS NULL OR n > 1), 0)::BIGINT AS violations
+FROM (SELECT company_id, count(*) AS n FROM companies GROUP BY company_id)
+UNION ALL
+SELECT 'uq_corporate_number', coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT
+FROM (SELECT corporate_number, count(*) AS n FROM companies WHERE corporate_number IS NOT NULL GROUP BY corporate_number)
+UNION ALL SELECT 'nn_company_name', count(*) FILTER (WHERE company_name IS NULL) FROM companies
+UNION ALL SELECT 'nn_created_at', count(*) FILTER (WHERE created_at IS NULL) FROM companies
+UNION ALL SELECT 'nn_updated_at', count(*) FILTER (WHERE updated_at IS NULL) FROM companies
+UNION ALL SELECT 'len_corporate_number', count(*) FILTER (WHERE length(corporate_number) > 13) FROM companies
+UNION ALL SELECT 'len_company_name', count(*) FILTER (WHERE length(company_name) > 500) FROM companies
+UNION ALL SELECT 'len_company_name_normalized', count(*) FILTER (WHERE length(company_name_normalized) > 500) FROM companies
+UNION ALL SELECT 'len_prefecture_code', count(*) FILTER (WHERE length(prefecture_code) > 2) FROM companies
+UNION ALL SELECT 'len_postal_code', count(*) FILTER (WHERE length(postal_code) > 8) FROM companies
+UNION ALL SELECT 'len_industry_code', count(*) FILTER (WHERE length(industry_code) > 10) FROM companies
+UNION ALL SELECT 'len_listing_status', count(*) FILTER (WHERE length(listing_status) > 20) FROM companies
+UNION ALL SELECT 'len_website_url', count(*) FILTER (WHERE length(website_url) > 500) FROM companies
+UNION ALL SELECT 'len_salesforce_account_id', count(*) FILTER (WHERE length(salesforce_account_id) > 18) FROM companies
+UNION ALL SELECT 'len_hubspot_company_id', count(*) FILTER (WHERE length(hubspot_company_id) > 50) FROM companies
+"""
+
+APPROX_DISTINCT_NUMBERS_SQL = """
+SELECT prefecture_code, count(*) AS record_count,
+  count(DISTINCT corporate_number) FILTER (WHERE corporate_number <> '')::DOUBLE AS approx_distinct,
+  CASE WHEN count(*) FILTER (WHERE corporate_number <> '') = 0 THEN 0.0
+       ELSE 1.0 - (count(DISTINCT corporate_number) FILTER (WHERE corporate_number <> ''))::DOUBLE
+                  / count(*) FILTER (WHERE corporate_number <> '') END AS duplicate_share
+FROM companies GROUP BY prefecture_code
+"""
+
+SEGMENT_COUNTS_SQL = """
+SELECT (3 - (grouping(prefecture_code) + grouping(size_segment) + grouping(industry_code)))::INTEGER AS level,
+  prefecture_code, size_segment, industry_code, count(*) AS companies
+FROM (SELECT prefecture_code, industry_code,
+        CASE WHEN employee_count IS NULL THEN NULL WHEN employee_count < 50 THEN 'small'
+             WHEN employee_count < 300 THEN 'mid' ELSE 'enterprise' END AS size_segment FROM companies)
+GROUP BY ROLLUP (prefecture_code, size_segment, industry_code)
+"""
+
+_RESOLVED = "company_id, corporate_number, company_name, prefecture_code, address, postal_code, industry_code, employee_count, updated_at"
+
+DEDUP_BY_CORPORATE_NUMBER_SQL = f"""
+SELECT {_RESOLVED} FROM (
+  SELECT *, row_number() OVER (PARTITION BY corporate_number ORDER BY updated_at DESC NULLS LAST, company_id) AS rn
+  FROM companies WHERE corporate_number IS NOT NULL) WHERE rn = 1
+"""
+
+DEDUP_BY_NAME_SQL = f"""
+SELECT {_RESOLVED} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_NAME_KEY}, prefecture_code
+                               ORDER BY updated_at DESC NULLS LAST, company_id) AS rn
+  FROM companies WHERE corporate_number IS NULL) WHERE rn = 1
+"""
+
+RESOLVE_ENTITIES_SQL = f"{DEDUP_BY_CORPORATE_NUMBER_SQL}\nUNION ALL\n{DEDUP_BY_NAME_SQL}"
+
+GOLD_COMPANY_BUILD_SQL = RESOLVE_ENTITIES_SQL
+
+_FEED = ["corporate_number", "company_name", "prefecture_code", "address", "postal_code", "industry_code",
+         "employee_count", "website_url", "salesforce_account_id"]
+
+COMPANY_UPSERT_SQL = f"""
+WITH ch AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                 FROM company_changes) WHERE rn = 1),
+j AS (
+  SELECT coalesce(m.company_id, ch.company_id) AS cid, m.company_id IS NOT NULL AS in_master,
+    ch.company_id IS NOT NULL AND (m.company_id IS NULL OR ch.changed_at > m.updated_at) AS apply,
+    {", ".join(f"m.{c} AS m_{c}, ch.{c} AS c_{c}" for c in _FEED)},
+    m.company_name_normalized, m.capital_amount, m.listing_status, m.founded_date, m.hubspot_company_id,
+    m.created_at, m.updated_at
+  FROM companies m FULL OUTER JOIN ch ON m.company_id = ch.company_id)
+SELECT cid AS company_id,
+  CASE WHEN apply THEN c_corporate_number ELSE m_corporate_number END AS corporate_number,
+  CASE WHEN apply THEN c_company_name ELSE m_company_name END AS company_name,
+  company_name_normalized,
+  CASE WHEN apply THEN c_prefecture_code ELSE m_prefecture_code END AS prefecture_code,
+  CASE WHEN apply THEN c_address ELSE m_address END AS address,
+  CASE WHEN apply THEN c_postal_code ELSE m_postal_code END AS postal_code,
+  CASE WHEN apply THEN c_industry_code ELSE m_industry_code END AS industry_code,
+  CASE WHEN apply THEN c_employee_count ELSE m_employee_count END AS employee_count,
+  capital_amount, listing_status, founded_date,
+  CASE WHEN apply THEN c_website_url ELSE m_website_url END AS website_url,
+  CASE WHEN apply THEN c_salesforce_account_id ELSE m_salesforce_account_id END AS salesforce_account_id,
+  hubspot_company_id,
+  CASE WHEN in_master THEN created_at ELSE TIMESTAMPTZ '2024-07-01 00:00:00+00' END AS created_at,
+  CASE WHEN apply THEN TIMESTAMPTZ '2024-07-01 00:00:00+00' ELSE updated_at END AS updated_at
+FROM j
+"""
+
+# Python's white space as an RE2 class; braces doubled for str.format below.
+_WS = "[" + "".join(f"\\x{{{{{ord(c):x}}}}}" for c in PY_WHITESPACE) + "]"
+_EMAIL = "lower(regexp_replace({e}, '^" + _WS + "+|" + _WS + "+$', '', 'g'))"
+
+OPTOUT_FILTER_SQL = f"""
+SELECT * FROM contacts c
+WHERE c.email IS NULL OR {_EMAIL.format(e="c.email")} NOT IN (
+  SELECT {_EMAIL.format(e="email")} FROM optouts WHERE email IS NOT NULL)
+"""
+
+DELIVERABLE_CONTACTS_SQL = f"""
+SELECT contact_id, company_id, full_name, e AS email FROM (
+  SELECT *, {_EMAIL.format(e="email")} AS e FROM contacts WHERE email IS NOT NULL AND email <> '')
+WHERE e <> '' AND e NOT IN (SELECT {_EMAIL.format(e="email")} FROM optouts WHERE email IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY company_id, e ORDER BY contact_id) = 1
+"""
+
+DEAL_HISTORY_SQL = """
+SELECT company_id, count(*) AS deals, count(*) FILTER (WHERE stage = 'won') AS won_deals,
+  count(*) FILTER (WHERE stage = 'lost') AS lost_deals,
+  coalesce(sum(amount_jpy) FILTER (WHERE stage = 'won'), 0)::BIGINT AS won_amount_jpy,
+  CASE WHEN count(*) FILTER (WHERE stage IN ('won', 'lost')) = 0 THEN NULL
+       ELSE (count(*) FILTER (WHERE stage = 'won'))::DOUBLE / count(*) FILTER (WHERE stage IN ('won', 'lost')) END AS win_rate,
+  greatest(max(created_at), max(closed_at)) AS last_deal_at
+FROM deals WHERE company_id IN (SELECT company_id FROM companies) GROUP BY company_id
+"""
+
+STALE_SUMMARIES_SQL = """
+SELECT company_id, reason, current_hash FROM (
+  SELECT c.company_id, sha256(c.company_name || '|' || coalesce(c.address, '')) AS current_hash,
+    CASE WHEN s.company_id IS NULL THEN 'missing'
+         WHEN s.expires_at IS NOT NULL AND s.expires_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN 'expired'
+         WHEN s.source_hash IS NULL OR s.source_hash <> sha256(c.company_name || '|' || coalesce(c.address, '')) THEN 'changed'
+    END AS reason
+  FROM companies c LEFT JOIN summaries s USING (company_id)) WHERE reason IS NOT NULL
+"""

@@ -52,3 +52,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession, zip_dir: str) -> str:
+    """Zip this package into ``zip_dir`` and add it to every executor's Python path.
+
+    Needed when executors do not have the package installed (for example a
+    session started outside ``spark-submit --py-files``).  ``zip_dir`` must be
+    reachable from the driver; Spark distributes the file to executors.
+    """
+    import os
+    import zipfile
+
+    import kigyo
+
+    pkg_dir = os.path.dirname(os.path.abspath(kigyo.__file__))
+    base = os.path.dirname(pkg_dir)
+    path = os.path.join(zip_dir, f"kigyo-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(path)
+    return path

@@ -55,3 +55,20 @@ def page_to_bronze(spark: SparkSession, root: str, target: str | None = None) ->
     records = pages.profile_extract(_pages(spark, root)).drop("page_id")
     folder = bronze.land_records(records, target)
     return bronze.read_landed(spark, folder)
+
+
+def quarantine_routing(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Route landed records and write them partitioned by route."""
+    from kigyo.operators.cleansing import quarantine_routing as route_records
+
+    target = target or fresh_path(spark, "routed_records")
+    routed = route_records(bronze.parse_crawl_lines(read_table(spark, root, "crawl_lines")))
+    routed.write.mode("error").partitionBy("route").parquet(target)
+    cols = ["path", "line_no", "crawl_url", "company_name", "corporate_number", "route", "errors"]
+    return spark.read.parquet(target).select(*cols)
+
+
+def changed_crawls(spark: SparkSession, root: str) -> DataFrame:
+    from kigyo.operators.cleansing import changed_crawls as detect
+
+    return detect(bronze.parse_crawl_lines(read_table(spark, root, "crawl_lines")))

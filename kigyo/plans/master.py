@@ -365,3 +365,15 @@ SELECT company_id, reason, current_hash FROM (
     END AS reason
   FROM companies c LEFT JOIN summaries s USING (company_id)) WHERE reason IS NOT NULL
 """
+
+
+def sla_report(spark: SparkSession, root: str) -> DataFrame:
+    from kigyo.operators.sla import sla_report as report
+
+    return report(_companies(spark, root), read_table(spark, root, "activities"), read_table(spark, root, "leads"))
+
+
+def embedding_neighbors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    from kigyo.operators.neighbors import embedding_neighbors as neighbors
+
+    return neighbors(read_table(spark, root, "embeddings"), k)

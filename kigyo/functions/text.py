@@ -24,7 +24,6 @@ PY_WHITESPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in PY_WHITESPACE) + "]"
 
 # The joint-stock company marker and its parenthesized abbreviation.
 KABUSHIKI_KAISHA = "株式会社"
@@ -36,13 +35,17 @@ ASCII_DIGITS = "0123456789"
 
 
 def py_strip(c: Column) -> Column:
-    """Remove leading and trailing white space as Python's ``str.strip()`` does."""
-    return F.regexp_replace(c, f"^{_WS_CLASS}+|{_WS_CLASS}+$", "")
+    """Remove leading and trailing white space as Python's ``str.strip()`` does.
+
+    ``btrim`` with an explicit character set trims natively in linear time (a
+    trailing-whitespace regex backtracks on long texts with many spaces).
+    """
+    return F.btrim(c, F.lit(PY_WHITESPACE))
 
 
 def space_trim(c: Column) -> Column:
     """Remove leading and trailing U+0020 only (tabs and U+3000 stay)."""
-    return F.regexp_replace(c, "^ +| +$", "")
+    return F.btrim(c, F.lit(" "))
 
 
 @pandas_udf(StringType())

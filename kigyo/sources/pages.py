@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from kigyo.functions.text import joined_digits_to_long, py_strip, sha256_hex
-from kigyo.session import cut_lineage
+from kigyo.session import cut_lineage, spread
 from kigyo.sources.html_profile import ProfileSelectors, parse_profile
 
 PROFILE_SOURCE = "corporate_profile"
@@ -57,7 +57,7 @@ def parse_pages(pages: DataFrame, selectors: ProfileSelectors = ProfileSelectors
                 out[key] = [p[key] for p in parsed]
             yield out[[f.name for f in _PARSED.fields]]
 
-    ok = pages.filter(F.col("status") == 200).select(
+    ok = spread(pages.filter(F.col("status") == 200)).select(
         "page_id", "url", "fetched_at",
         sha256_hex(F.col("html")).alias("content_hash"),
         F.octet_length(F.col("html")).cast("long").alias("raw_html_length"),

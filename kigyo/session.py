@@ -86,6 +86,8 @@ def spread(df: DataFrame) -> DataFrame:
     are (no shuffle); a small table stored as one file would otherwise parse on
     a single core.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

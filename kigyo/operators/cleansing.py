@@ -112,7 +112,8 @@ def resolve_silver(valid: DataFrame) -> DataFrame:
 def changed_crawls(bronze: DataFrame) -> DataFrame:
     """Crawls whose content hash differs from the previous crawl of the same URL.
 
-    Repeated landings (same path and line) count once.  Per URL, crawls are
+    Repeated landings (same path and line) are whole-line copies and count
+    once; a full-row distinct removes them with a hash aggregation.  Per URL, crawls are
     ordered by time, then path, then line; the first crawl of a URL is always
     reported.  Hashes compare null-safely.
     """
@@ -120,7 +121,7 @@ def changed_crawls(bronze: DataFrame) -> DataFrame:
         good_records(bronze)
         .filter(F.col("crawl_url").isNotNull() & F.col("crawl_timestamp").isNotNull())
         .select("path", "line_no", "crawl_url", "crawl_timestamp", "content_hash")
-        .dropDuplicates(["path", "line_no"])
+        .distinct()
     )
     w = Window.partitionBy("crawl_url").orderBy("crawl_timestamp", "path", "line_no")
     with_prev = rows.withColumn("previous_hash", F.lag("content_hash").over(w)).withColumn(

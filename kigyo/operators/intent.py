@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kigyo.functions import scoring as sc
-from kigyo.functions.timeutil import as_date, date_lit, day_start_lit
+from kigyo.functions.timeutil import as_date, date_lit, date_range, day_start_lit, utc_date
 from kigyo.operators.features import FEATURE_COLUMNS, activity_features, employee_growth
 
 SCORE_COLUMNS = [
@@ -18,19 +18,23 @@ SCORE_COLUMNS = [
 ]
 
 
-def score_features(features: DataFrame, as_of: str | _dt.date) -> DataFrame:
+def score_features(features: DataFrame, as_of) -> DataFrame:
     """Intent scores from feature columns (missing counts and growth are 0).
 
-    Expects company_id, the four activity counts and employee_growth_rate.
-    Keeps the feature columns so callers can filter on them.
+    Expects company_id, the four activity counts and employee_growth_rate;
+    ``as_of`` is a date or a date column.  Keeps the feature columns so callers
+    can filter on them.
     """
+    score_date = as_of if isinstance(as_of, Column) else date_lit(as_of)
     hiring = sc.hiring_part(F.col("job_postings_30d"), F.col("job_postings_prev_30d"))
     growth = sc.growth_part(F.col("employee_growth_rate"))
     funding = sc.funding_part(F.col("funding_events_90d"))
     news = sc.news_part(F.col("news_mentions_30d"))
-    return features.select(
+    f = features.withColumn("_score_date", score_date)
+    if "score_date" in features.columns:
+        f = f.drop("score_date")
+    return f.withColumnRenamed("_score_date", "score_date").select(
         "*",
-        date_lit(as_of).alias("score_date"),
         sc.round4(hiring).alias("hiring_intent"),
         sc.round4(growth).alias("growth_intent"),
         sc.round4(funding).alias("funding_intent"),
@@ -185,3 +189,94 @@ def target_list(
         F.row_number().over(w).cast("int").alias("rank"),
         "company_id", "company_name", "prefecture_code", "industry_code", "employee_count", "composite_score",
     )
+
+
+def _range_activity_features(activities: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Activity counts for every score date d in [start, end], in one pass.
+
+    An activity dated d0 can only count on dates d0 .. d0+89 (its longest
+    window), so each activity is expanded to the score dates its windows cover
+    and nothing else: at most (end - start + 1) rows per activity, and
+    activities older than start - 89 days are pruned at the scan.
+    """
+    lo = day_start_lit(start, days_back=89)
+    hi = day_start_lit(end, days_back=-1)
+    t = F.col("activity_type")
+    span = (
+        F.when(t == F.lit("job_posting"), F.lit(59))
+        .when(t == F.lit("funding"), F.lit(89))
+        .when(t == F.lit("news"), F.lit(29))
+    )
+    d0 = utc_date(F.col("activity_date"))
+    acts = (
+        activities.filter((F.col("activity_date") >= lo) & (F.col("activity_date") < hi) & span.isNotNull())
+        .select("company_id", "activity_id", "activity_type", d0.alias("d0"), span.alias("span"))
+    )
+    first = F.greatest(F.col("d0"), date_lit(start))
+    last = F.least(F.date_add(F.col("d0"), F.col("span")), date_lit(end))
+    expanded = acts.filter(first <= last).select(
+        "company_id", "activity_id", "activity_type", "d0", F.explode(F.sequence(first, last)).alias("score_date")
+    )
+    age = F.datediff(F.col("score_date"), F.col("d0"))
+
+    def flag(kind: str, lo_age: int, hi_age: int):
+        return F.max(F.when((t == F.lit(kind)) & age.between(lo_age, hi_age), F.lit(1)).otherwise(F.lit(0)))
+
+    per_activity = expanded.groupBy("company_id", "activity_id", "score_date").agg(
+        flag("job_posting", 0, 29).alias("job_postings_30d"),
+        flag("job_posting", 30, 59).alias("job_postings_prev_30d"),
+        flag("funding", 0, 89).alias("funding_events_90d"),
+        flag("news", 0, 29).alias("news_mentions_30d"),
+    )
+    return per_activity.groupBy("company_id", "score_date").agg(*[F.sum(c).cast("int").alias(c) for c in FEATURE_COLUMNS])
+
+
+def _as_of_counts(obs: DataFrame, first_day: _dt.date, last_day: _dt.date, shift: int, name: str) -> DataFrame:
+    """For each probe date p in [first_day, last_day]: the latest observation on or before p - shift.
+
+    ``obs`` has company_id and key = struct(observed_on, snapshot_id, count).
+    Only each company's latest observation before the range, plus the
+    observations inside it, are expanded to the probe dates they can answer.
+    """
+    lo = first_day - _dt.timedelta(days=shift)
+    hi = last_day - _dt.timedelta(days=shift)
+    before = obs.filter(F.col("key.observed_on") < date_lit(lo)).groupBy("company_id").agg(F.max("key").alias("key"))
+    inside = obs.filter(F.col("key.observed_on").between(date_lit(lo), date_lit(hi))).select("company_id", "key")
+    cands = before.unionByName(inside)
+    start_probe = F.greatest(F.date_add(F.col("key.observed_on"), shift), date_lit(first_day))
+    expanded = cands.select("company_id", "key", F.explode(F.sequence(start_probe, date_lit(last_day))).alias("score_date"))
+    return expanded.groupBy("company_id", "score_date").agg(F.max("key").alias(name))
+
+
+def _range_growth(headcounts: DataFrame, start: _dt.date, end: _dt.date, days: int = 90) -> DataFrame:
+    obs = headcounts.filter(F.col("employee_count").isNotNull() & (F.col("observed_on") <= date_lit(end))).select(
+        "company_id", F.struct("observed_on", "snapshot_id", "employee_count").alias("key")
+    )
+    latest = _as_of_counts(obs, start, end, 0, "latest")
+    base = _as_of_counts(obs, start, end, days, "base")
+    j = latest.join(base, ["company_id", "score_date"], "left")
+    lc = F.col("latest.employee_count")
+    bc = F.col("base.employee_count")
+    rate = F.when(lc.isNull() | bc.isNull() | (bc == 0), F.lit(0.0)).otherwise(lc.cast("double") / bc.cast("double") - 1.0)
+    return j.select("company_id", "score_date", rate.alias("employee_growth_rate"))
+
+
+def intent_mart_range(
+    companies: DataFrame,
+    activities: DataFrame,
+    headcounts: DataFrame,
+    start: str | _dt.date,
+    end: str | _dt.date,
+) -> DataFrame:
+    """Daily scores for every master company and every date in [start, end], in one plan.
+
+    Equal to ``intent_mart`` for each date, without rescanning and
+    re-aggregating the inputs once per date.
+    """
+    s, e = as_date(start), as_date(end)
+    ids = companies.select("company_id").distinct()
+    grid = ids.select("company_id", F.explode(F.sequence(date_lit(s), date_lit(e))).alias("score_date"))
+    feats = _range_activity_features(activities, s, e)
+    growth = _range_growth(headcounts, s, e)
+    base = _filled(grid.join(feats, ["company_id", "score_date"], "left").join(growth, ["company_id", "score_date"], "left"))
+    return score_features(base, F.col("score_date")).select(*SCORE_COLUMNS)

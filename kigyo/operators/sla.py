@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kigyo.functions.validation import validation_errors
 from kigyo.operators.matching import lead_matching
-from kigyo.operators.resolution import resolve_entities
+from kigyo.operators.resolution import resolution_keys
 
 # Targets: (comparison, value).
 SLA_TARGETS = {
@@ -41,12 +41,16 @@ def sla_report(companies: DataFrame, activities: DataFrame, leads: DataFrame, ac
     completeness = companies.agg(
         (F.count_if(complete) / F.greatest(F.count(F.lit(1)), F.lit(1))).alias("value")
     ).select(F.lit("master_completeness").alias("metric"), "value")
-    total = companies.agg(F.count(F.lit(1)).alias("t"))
-    resolved = resolve_entities(companies).agg(F.count(F.lit(1)).alias("r"))
-    duplicates = total.crossJoin(resolved).select(
-        F.lit("duplicate_rate").alias("metric"),
-        F.when(F.col("t") == 0, F.lit(0.0)).otherwise(F.lit(1.0) - F.col("r") / F.col("t")).alias("value"),
+    keys = resolution_keys(F.col("corporate_number"), F.col("company_name"), F.col("prefecture_code"))
+    w = Window.partitionBy(*keys).orderBy(F.col("updated_at").desc_nulls_last(), F.col("company_id"))
+    ranked = companies.select("corporate_number", "company_name", "prefecture_code", "updated_at", "company_id").withColumn(
+        "_rn", F.row_number().over(w)
     )
+    duplicates = ranked.agg(
+        F.when(F.count(F.lit(1)) == 0, F.lit(0.0))
+        .otherwise(F.count_if(F.col("_rn") > 1) / F.count(F.lit(1)))
+        .alias("value")
+    ).select(F.lit("duplicate_rate").alias("metric"), "value")
     matches = lead_matching(leads, companies).agg(
         (F.count_if(F.col("match_type") != "none") / F.greatest(F.count(F.lit(1)), F.lit(1))).alias("value")
     ).select(F.lit("entity_match_rate").alias("metric"), "value")

@@ -58,9 +58,14 @@ def _mart(spark: SparkSession, root: str, as_of) -> DataFrame:
 
 
 def write_score_partitions(scores: DataFrame, target: str) -> None:
-    """Replace only the score_date partitions present in ``scores``."""
+    """Replace only the score_date partitions present in ``scores``.
+
+    Rows are shuffled by date first so each date folder receives a few large
+    files instead of one small file per task.
+    """
     (
-        scores.write.mode("overwrite")
+        scores.repartition("score_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("score_date")
         .parquet(target)
@@ -89,20 +94,19 @@ def intent_backfill(
 ) -> DataFrame:
     """Rebuild daily scores for every date in [start, end], replacing those partitions.
 
-    Dates are processed one mart per date but written in one job: the union of
-    the per-date plans shares the table scans' column pruning and pushdown, and
-    a dynamic partition overwrite replaces exactly the rebuilt dates.
+    All dates are computed in one plan (each activity is expanded only to the
+    dates its windows cover) and written with a dynamic partition overwrite,
+    which replaces exactly the rebuilt dates.
     """
     target = target or fresh_path(spark, "intent_scores")
-    days = date_range(start, end)
-    companies = read_table(spark, root, "companies")
-    activities = read_table(spark, root, "activities")
-    headcounts = read_table(spark, root, "headcounts")
-    out = None
-    for d in days:
-        part = ops.intent_mart(companies, activities, headcounts, d)
-        out = part if out is None else out.unionByName(part)
-    write_score_partitions(out, target)
+    scores = ops.intent_mart_range(
+        read_table(spark, root, "companies"),
+        read_table(spark, root, "activities"),
+        read_table(spark, root, "headcounts"),
+        start,
+        end,
+    )
+    write_score_partitions(scores, target)
     lo, hi = as_date(start), as_date(end)
     return read_scores(spark, target).filter(F.col("score_date").between(F.lit(lo), F.lit(hi))).select(
         *ops.SCORE_COLUMNS

@@ -17,7 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from kigyo.functions.numeric import round_half_even
-from kigyo.functions.text import is_ascii
+from kigyo.functions.unicode_sets import nfkc_latin1_source_class
 
 JAPANESE_CLASS = "[\\x{3040}-\\x{30FF}\\x{4E00}-\\x{9FFF}\\x{FF00}-\\x{FFEF}]"
 LATIN_CLASS = "[\\p{L}&&[\\x{0}-\\x{24F}]]"
@@ -57,10 +57,11 @@ def latin_count(text: Column) -> Column:
 def mojibake_flag(text: Column) -> Column:
     """True when the text looks damaged by a wrong encoding; null or '' gives false.
 
-    ASCII text is its own NFKC form and has no suspect characters, so only
-    non-ASCII values go through the Python normalizer.
+    Only texts holding a character whose NFKC form falls in U+0080-00BF go
+    through the Python normalizer; for all others the NFKC text has no
+    suspect character, so the ratio rule cannot fire.
     """
-    stats = _nfkc_suspect_stats(F.when(~is_ascii(text), text))
+    stats = _nfkc_suspect_stats(F.when(text.rlike(nfkc_latin1_source_class()), text))
     suspect = F.coalesce(stats["suspect"], F.lit(0))
     length = F.coalesce(stats["length"], F.length(text))
     by_ratio = (suspect >= 3) & (suspect / F.greatest(length, F.lit(1)) > F.lit(0.2))

@@ -58,7 +58,7 @@ def is_ascii(c: Column) -> Column:
 
 
 def nfkc(c: Column) -> Column:
-    """Unicode NFKC; ASCII rows skip the Python round trip."""
+    """Unicode NFKC; ASCII strings are already normalized and skip the Python step."""
     return F.when(is_ascii(c), c).otherwise(_nfkc_udf(F.when(~is_ascii(c), c)))
 
 

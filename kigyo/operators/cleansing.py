@@ -51,7 +51,7 @@ def normalize_crawl_number(c):
 def with_prefecture_from_address(df: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Add the prefecture whose official name the address starts with.
 
-    The prefecture list is fixed reference data (47 rows), so it is broadcast;
+    The prefecture list is fixed lookup data (47 rows), so it is broadcast;
     the prefix test is a broadcast nested-loop comparison against those rows.
     """
     prefs = F.broadcast(

@@ -38,7 +38,7 @@ def prefecture_region(prefecture: Column) -> Column:
 def code_names(code_lists: DataFrame, kind: str, prefix: str) -> DataFrame:
     """(code, name, parent) of one code list kind, one row per code.
 
-    Code lists are fixed reference data (47 prefectures and a bounded industry
+    Code lists are fixed lookup data (47 prefectures and a bounded industry
     list), so joins against them are broadcast.
     """
     rows = code_lists.filter(F.col("kind") == F.lit(kind)).select(

@@ -147,7 +147,7 @@ def target_list(
     )
 
 
-# Reference SQL (DuckDB) over the stored tables, used to check the jobs above.
+# Check SQL (DuckDB) over the stored tables: the rows each job above must return.
 # Scores are rounded with printf('%.4f'), which rounds the exact binary value
 # half-to-even like Python's round().
 
@@ -297,3 +297,18 @@ WHERE c.prefecture_code IN ('13', '14') AND c.employee_count BETWEEN 50 AND 999
   AND s.composite_score >= 0.3
 QUALIFY rank <= 1000
 """
+
+
+def intent_model_training(spark: SparkSession, root: str, as_of: str | _dt.date = "2024-06-30", horizon_days: int = 90) -> DataFrame:
+    """Train the learned intent model and return its score for every master company."""
+    from kigyo.operators.learned_intent import learned_intent
+
+    res = learned_intent(
+        read_table(spark, root, "companies"),
+        read_table(spark, root, "activities"),
+        read_table(spark, root, "headcounts"),
+        read_table(spark, root, "deals"),
+        as_of,
+        horizon_days,
+    )
+    return res.scores

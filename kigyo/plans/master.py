@@ -177,7 +177,7 @@ def crm_attribute_export(
     return mops.crm_attribute_export(companies, read_table(spark, root, "code_lists"), scores, since)
 
 
-# Reference SQL (DuckDB) over the stored tables, used to check the jobs above.
+# Check SQL (DuckDB) over the stored tables: the rows each job above must return.
 
 _NAME_KEY = "regexp_replace(regexp_replace(company_name, '^ +| +$', '', 'g'), '^(株式会社|（株）|\\(株\\))', '')"
 
@@ -377,3 +377,13 @@ def embedding_neighbors(spark: SparkSession, root: str, k: int = 10) -> DataFram
     from kigyo.operators.neighbors import embedding_neighbors as neighbors
 
     return neighbors(read_table(spark, root, "embeddings"), k)
+
+
+def company_summary_generation(spark: SparkSession, root: str, now: str | _dt.datetime = "2024-07-01T00:00:00+00:00") -> DataFrame:
+    """New template summaries for every company whose stored summary is stale."""
+    from kigyo.operators.summaries import generate_summaries
+
+    return generate_summaries(
+        _companies(spark, root), read_table(spark, root, "code_lists"), read_table(spark, root, "activities"),
+        read_table(spark, root, "summaries"), now,
+    )

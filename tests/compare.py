@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference rows as multisets of normalized rows."""
+"""Compare a Spark result with expected rows as multisets of normalized rows."""
 
 from __future__ import annotations
 

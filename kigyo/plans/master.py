@@ -387,3 +387,51 @@ def company_summary_generation(spark: SparkSession, root: str, now: str | _dt.da
         _companies(spark, root), read_table(spark, root, "code_lists"), read_table(spark, root, "activities"),
         read_table(spark, root, "summaries"), now,
     )
+
+
+def _dossier_sql(as_of: str = "2024-06-30", n: int = 5) -> str:
+    from kigyo.plans.intent import growth_sql
+
+    def titles(kind: str) -> str:
+        return f"list(title ORDER BY k) FILTER (WHERE activity_type = '{kind}' AND k <= {n})"
+
+    return f"""
+WITH d AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY created_at DESC) AS rn FROM activities
+    WHERE activity_type IN ('news', 'ir_filing', 'job_posting')
+      AND CAST(activity_date AT TIME ZONE 'UTC' AS DATE) <= DATE '{as_of}') WHERE rn = 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY company_id, activity_type
+                                   ORDER BY activity_date DESC, activity_id DESC) AS k FROM d),
+t AS (SELECT company_id, {titles('news')} AS news, {titles('ir_filing')} AS filings, {titles('job_posting')} AS jobs
+      FROM r GROUP BY company_id)
+SELECT c.company_id, c.company_name,
+  coalesce(t.news, []::VARCHAR[]) AS recent_news, coalesce(t.filings, []::VARCHAR[]) AS recent_filings,
+  coalesce(t.jobs, []::VARCHAR[]) AS recent_jobs,
+  coalesce(g.employee_growth_rate, 0.0) AS employee_growth_rate, s.summary_text
+FROM companies c LEFT JOIN t USING (company_id)
+LEFT JOIN ({growth_sql(as_of)}) g USING (company_id)
+LEFT JOIN summaries s USING (company_id)
+"""
+
+
+COMPANY_DOSSIER_SQL = _dossier_sql()
+
+
+def _crm_export_sql() -> str:
+    from kigyo.plans.intent import intent_mart_sql
+
+    seg = ("CASE WHEN c.employee_count IS NULL THEN NULL WHEN c.employee_count < 50 THEN 'small' "
+           "WHEN c.employee_count < 300 THEN 'mid' ELSE 'enterprise' END")
+    return f"""
+SELECT c.company_id, c.salesforce_account_id, c.hubspot_company_id, c.employee_count, {seg} AS size_segment,
+  {_REGION.format(p="p.name")} AS region, c.industry_code, s.composite_score
+FROM companies c
+LEFT JOIN (SELECT DISTINCT code, name FROM code_lists WHERE kind = 'prefecture') p ON c.prefecture_code = p.code
+LEFT JOIN ({intent_mart_sql('2024-06-30')}) s USING (company_id)
+WHERE (c.salesforce_account_id IS NOT NULL OR c.hubspot_company_id IS NOT NULL)
+  AND c.updated_at > TIMESTAMPTZ '2024-06-01 00:00:00+00'
+"""
+
+
+CRM_ATTRIBUTE_EXPORT_SQL = _crm_export_sql()

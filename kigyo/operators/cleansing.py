@@ -109,24 +109,44 @@ def resolve_silver(valid: DataFrame) -> DataFrame:
     )
 
 
-def changed_crawls(bronze: DataFrame) -> DataFrame:
+def changed_crawls(bronze: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFrame:
     """Crawls whose content hash differs from the previous crawl of the same URL.
 
     Repeated landings (same path and line) are whole-line copies and count
-    once; a full-row distinct removes them with a hash aggregation.  Per URL, crawls are
-    ordered by time, then path, then line; the first crawl of a URL is always
-    reported.  Hashes compare null-safely.
+    once; a full-row distinct removes them with a hash aggregation.  Per URL,
+    crawls are ordered by time, then path, then line; the first crawl of a URL
+    is always reported.  Hashes compare null-safely.
+
+    A URL crawled very often must not put all its crawls in one task, so the
+    previous crawl is found in two levels: a lag within (URL, time bucket)
+    windows, and for the first crawl of each bucket the last crawl of the
+    URL's previous non-empty bucket, from a lag over one summary row per
+    bucket.  No task holds more than one bucket of one URL, plus one row per
+    bucket.
     """
     rows = (
         good_records(bronze)
         .filter(F.col("crawl_url").isNotNull() & F.col("crawl_timestamp").isNotNull())
         .select("path", "line_no", "crawl_url", "crawl_timestamp", "content_hash")
         .distinct()
+        .withColumn("_bucket", F.floor(F.unix_micros("crawl_timestamp") / F.lit(bucket_micros)))
     )
-    w = Window.partitionBy("crawl_url").orderBy("crawl_timestamp", "path", "line_no")
-    with_prev = rows.withColumn("previous_hash", F.lag("content_hash").over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1
+    order = F.struct("crawl_timestamp", "path", "line_no")
+    inner = Window.partitionBy("crawl_url", "_bucket").orderBy("crawl_timestamp", "path", "line_no")
+    ranked = rows.withColumn("_lag", F.lag("content_hash").over(inner)).withColumn(
+        "_first_in_bucket", F.row_number().over(inner) == 1
     )
-    return with_prev.filter(F.col("_first") | ~F.col("content_hash").eqNullSafe(F.col("previous_hash"))).select(
+    buckets = rows.groupBy("crawl_url", "_bucket").agg(F.max_by("content_hash", order).alias("_last_hash"))
+    across = Window.partitionBy("crawl_url").orderBy("_bucket")
+    prev = buckets.select(
+        "crawl_url", "_bucket",
+        F.lag("_last_hash").over(across).alias("_prev_bucket_hash"),
+        (F.row_number().over(across) > 1).alias("_has_prev_bucket"),
+    )
+    j = ranked.join(prev, ["crawl_url", "_bucket"])
+    first_of_url = F.col("_first_in_bucket") & ~F.col("_has_prev_bucket")
+    previous = F.when(F.col("_first_in_bucket"), F.col("_prev_bucket_hash")).otherwise(F.col("_lag"))
+    out = j.withColumn("previous_hash", previous).withColumn("_first_of_url", first_of_url)
+    return out.filter(F.col("_first_of_url") | ~F.col("content_hash").eqNullSafe(F.col("previous_hash"))).select(
         "path", "line_no", "crawl_url", "crawl_timestamp", "content_hash", "previous_hash"
     )

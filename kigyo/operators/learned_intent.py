@@ -60,11 +60,17 @@ def pipeline() -> Pipeline:
 
 
 def train_learned_intent(
-    training: DataFrame, holdout_share: float = 0.2
+    training: DataFrame, model_path: str, holdout_share: float = 0.2
 ) -> tuple[PipelineModel, float | None, int]:
-    """Fit on ``training`` (company_id, model features, label); AUC on the held-out companies."""
+    """Fit on ``training`` (company_id, model features, label); AUC on the held-out companies.
+
+    The fitted model is saved to ``model_path`` and used as reloaded: the saved
+    model is what later scoring runs use, and it carries no training summary
+    tied to the training session.
+    """
     train, test = _holdout(training, holdout_share)
-    model = pipeline().fit(train)
+    pipeline().fit(train).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     auc = None
     if test.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
@@ -78,6 +84,7 @@ def learned_intent(
     activities: DataFrame,
     headcounts: DataFrame,
     deals: DataFrame,
+    model_path: str,
     as_of: str | _dt.date = "2024-06-30",
     horizon_days: int = 90,
 ) -> LearnedIntent:
@@ -87,7 +94,7 @@ def learned_intent(
     feats = intent_features(companies, activities, headcounts, train_as_of)
     labels = won_labels(deals, train_as_of, horizon_days)
     training = feats.join(labels, "company_id", "left").fillna(0.0, subset=["label"])
-    model, auc, n = train_learned_intent(training)
+    model, auc, n = train_learned_intent(training, model_path)
     current = intent_features(companies, activities, headcounts, d)
     scored = model.transform(current).select(
         "company_id",

@@ -299,8 +299,14 @@ QUALIFY rank <= 1000
 """
 
 
-def intent_model_training(spark: SparkSession, root: str, as_of: str | _dt.date = "2024-06-30", horizon_days: int = 90) -> DataFrame:
-    """Train the learned intent model and return its score for every master company."""
+def intent_model_training(
+    spark: SparkSession,
+    root: str,
+    as_of: str | _dt.date = "2024-06-30",
+    horizon_days: int = 90,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Train and save the learned intent model; return its score for every master company."""
     from kigyo.operators.learned_intent import learned_intent
 
     res = learned_intent(
@@ -308,6 +314,7 @@ def intent_model_training(spark: SparkSession, root: str, as_of: str | _dt.date
         read_table(spark, root, "activities"),
         read_table(spark, root, "headcounts"),
         read_table(spark, root, "deals"),
+        model_path or fresh_path(spark, "intent_model"),
         as_of,
         horizon_days,
     )

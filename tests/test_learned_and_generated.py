@@ -8,6 +8,7 @@ from kigyo.functions.language import language_gate
 from kigyo.operators.learned_intent import train_learned_intent
 from kigyo.operators.marts import stale_summaries
 from kigyo.plans import intent, master
+from kigyo.session import fresh_path
 from kigyo.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -23,7 +24,7 @@ def test_learned_intent_separates_held_out_companies(spark):
         (F.col("company_id") % 11).cast("int").alias("news_mentions_30d"),
         ((F.col("company_id") % 13) / 26.0).alias("employee_growth_rate"),
     ).withColumn("label", F.when(F.col("funding_events_90d") > 0, 1.0).otherwise(0.0))
-    _model, auc, n = train_learned_intent(rows)
+    _model, auc, n = train_learned_intent(rows, fresh_path(spark, "test_intent_model"))
     assert n > 2500 and auc is not None and auc > 0.95
 
 

@@ -73,7 +73,7 @@ def intent_features(
     if companies is None:
         base = feats.join(growth, "company_id", "full_outer")
     else:
-        ids = companies.select("company_id").distinct()
+        ids = companies.select("company_id")  # the master holds one row per company_id
         base = ids.join(feats, "company_id", "left").join(growth, "company_id", "left")
     return _filled(base)
 
@@ -129,7 +129,7 @@ def top_intent_companies(
     rows), so nothing close to the whole table reaches one task.
     """
     scores = intent_mart(companies, activities, headcounts, as_of)
-    names = companies.select("company_id", "company_name").dropDuplicates(["company_id"])
+    names = companies.select("company_id", "company_name")
     top = scores.orderBy(F.col("composite_score").desc(), F.col("company_id").asc()).limit(k)
     ranked = top.join(names, "company_id", "left")
     w = Window.orderBy(F.col("composite_score").desc(), F.col("company_id").asc())
@@ -184,7 +184,7 @@ def target_list(
         .limit(k)
     )
     w = Window.orderBy(F.col("composite_score").desc(), F.col("company_id").asc())
-    joined = top.join(attrs.dropDuplicates(["company_id"]), "company_id", "left")
+    joined = top.join(attrs, "company_id", "left")
     return joined.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "company_id", "company_name", "prefecture_code", "industry_code", "employee_count", "composite_score",
@@ -274,7 +274,7 @@ def intent_mart_range(
     re-aggregating the inputs once per date.
     """
     s, e = as_date(start), as_date(end)
-    ids = companies.select("company_id").distinct()
+    ids = companies.select("company_id")
     grid = ids.select("company_id", F.explode(F.sequence(date_lit(s), date_lit(e))).alias("score_date"))
     feats = _range_activity_features(activities, s, e)
     growth = _range_growth(headcounts, s, e)

@@ -31,7 +31,7 @@ def deal_history(deals: DataFrame, companies: DataFrame) -> DataFrame:
     )
     decided = F.col("won_deals") + F.col("lost_deals")
     rate = F.when(decided == 0, F.lit(None).cast("double")).otherwise(F.col("won_deals") / decided)
-    known = companies.select("company_id").distinct()
+    known = companies.select("company_id")
     return agg.join(known, "company_id", "left_semi").select(
         "company_id", "deals", "won_deals", "lost_deals", "won_amount_jpy", rate.alias("win_rate"), "last_deal_at"
     )
@@ -88,7 +88,8 @@ def company_dossier(
         ]
     )
     growth = employee_growth(headcounts, as_of, 90).select("company_id", "employee_growth_rate")
-    summ = summaries.select("company_id", "summary_text").dropDuplicates(["company_id"])
+    # Both the master and the summaries hold one row per company_id.
+    summ = summaries.select("company_id", "summary_text")
     base = companies.select("company_id", "company_name")
     j = base.join(grouped, "company_id", "left").join(growth, "company_id", "left").join(summ, "company_id", "left")
     empty = F.array().cast("array<string>")

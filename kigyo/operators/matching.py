@@ -220,7 +220,7 @@ def match_leads(leads: DataFrame, companies: DataFrame, threshold: float = LEAD_
     company_id = F.coalesce(F.col("num_company_id"), F.col("fuzzy_company_id"))
     similarity = F.when(F.col("num_company_id").isNotNull(), F.lit(1.0)).otherwise(F.col("fuzzy_similarity"))
     matched = out.select("lead_id", match_type.alias("match_type"), company_id.alias("company_id"), similarity.alias("similarity"))
-    attrs = companies.select("company_id", "prefecture_code", "industry_code", "employee_count").dropDuplicates(["company_id"])
+    attrs = companies.select("company_id", "prefecture_code", "industry_code", "employee_count")  # one row per id
     return matched.join(attrs, "company_id", "left").select(
         "lead_id", "match_type", "company_id", "similarity", "prefecture_code", "industry_code", "employee_count"
     )

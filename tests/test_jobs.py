@@ -134,3 +134,38 @@ def test_plans_stay_native_and_pushed(spark):
     leads = first_delivery(read_table(spark, root, "leads"))
     matched = plan_of(match_leads(leads, read_table(spark, root, "companies")))
     assert "CartesianProduct" not in matched and "BroadcastNestedLoopJoin" not in matched
+
+
+def test_page_to_bronze_round_trip(spark):
+    import glob
+    import gzip
+    import json
+
+    from kigyo.plans import crawl
+
+    root = data_root(ROOT_SCALE)
+    target = fresh_path(spark, "test_landing")
+    landed = crawl.page_to_bronze(spark, root, target)
+    records = crawl.profile_extract(spark, root).collect()
+    expected = []
+    for r in records:
+        ts = r["crawl_timestamp"].replace(tzinfo=dt.timezone.utc)
+        expected.append((
+            r["source"], r["crawl_url"], ts.isoformat(), r["content_hash"], r["company_name"], r["corporate_number"],
+            r["address"], r["employee_count"], r["business_description"], r["raw_html_length"], ts.date(), ts.hour,
+        ))
+    assert sorted(spark_rows(landed), key=repr) == sorted(expected, key=repr)
+    files = glob.glob(f"{target}/bronze/corporate_profile/company/dt=*/hour=*/*.json.gz")
+    assert files and all("/hour=" in f and len(f.split("/hour=")[1].split("/")[0]) == 2 for f in files)
+    fields = {"source", "crawl_url", "crawl_timestamp", "content_hash", "company_name", "corporate_number",
+              "address", "employee_count", "business_description", "raw_html_length"}
+    nulls = 0
+    for f in files:
+        with gzip.open(f, "rt", encoding="utf-8") as fh:
+            for line in fh:
+                obj = json.loads(line)
+                assert set(obj) == fields
+                nulls += sum(v is None for v in obj.values())
+    assert nulls > 0
+    again = crawl.page_to_bronze(spark, root, fresh_path(spark, "test_landing"))
+    assert sorted(spark_rows(again), key=repr) == sorted(spark_rows(landed), key=repr)

@@ -280,3 +280,35 @@ def intent_mart_range(
     growth = _range_growth(headcounts, s, e)
     base = _filled(grid.join(feats, ["company_id", "score_date"], "left").join(growth, ["company_id", "score_date"], "left"))
     return score_features(base, F.col("score_date")).select(*SCORE_COLUMNS)
+
+
+def intent_movers(
+    companies: DataFrame,
+    activities: DataFrame,
+    headcounts: DataFrame,
+    from_date: str | _dt.date = "2024-06-23",
+    to_date: str | _dt.date = "2024-06-30",
+    k: int = 50,
+) -> DataFrame:
+    """The k master companies whose composite score changed most between two dates.
+
+    Ranked by the absolute change (ties: larger rise first, then smaller
+    company_id); ``direction`` is 'up', 'down' or 'flat'.  Both days are scored
+    as daily marts, each pruning activities to its own 90-day window.
+    """
+    before = intent_mart(companies, activities, headcounts, from_date).select(
+        "company_id", F.col("composite_score").alias("score_from")
+    )
+    after = intent_mart(companies, activities, headcounts, to_date).select(
+        "company_id", F.col("composite_score").alias("score_to")
+    )
+    change = sc.round4(F.col("score_to") - F.col("score_from"))
+    j = before.join(after, "company_id").withColumn("change", change)
+    order = [F.abs(F.col("change")).desc(), F.col("change").desc(), F.col("company_id").asc()]
+    top = j.orderBy(*order).limit(k)
+    w = Window.orderBy(*order)
+    direction = F.when(F.col("change") > 0, "up").when(F.col("change") < 0, "down").otherwise("flat")
+    return top.join(companies.select("company_id", "company_name"), "company_id", "left").select(
+        F.row_number().over(w).cast("int").alias("rank"), "company_id", "company_name",
+        "score_from", "score_to", "change", direction.alias("direction"),
+    )

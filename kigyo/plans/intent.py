@@ -319,3 +319,32 @@ def intent_model_training(
         horizon_days,
     )
     return res.scores
+
+
+def intent_movers(
+    spark: SparkSession,
+    root: str,
+    from_date: str | _dt.date = "2024-06-23",
+    to_date: str | _dt.date = "2024-06-30",
+    k: int = 50,
+) -> DataFrame:
+    """Companies whose intent moved most between two dates, for sales alerts."""
+    return ops.intent_movers(
+        read_table(spark, root, "companies"),
+        read_table(spark, root, "activities"),
+        read_table(spark, root, "headcounts"),
+        from_date, to_date, k,
+    )
+
+
+INTENT_MOVERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY abs(change) DESC, change DESC, company_id)::INTEGER AS rank,
+  company_id, company_name, score_from, score_to, change,
+  CASE WHEN change > 0 THEN 'up' WHEN change < 0 THEN 'down' ELSE 'flat' END AS direction
+FROM (
+  SELECT a.company_id, c.company_name, a.composite_score AS score_from, b.composite_score AS score_to,
+    printf('%.4f', b.composite_score - a.composite_score)::DOUBLE AS change
+  FROM ({intent_mart_sql("2024-06-23")}) a JOIN ({intent_mart_sql("2024-06-30")}) b USING (company_id)
+  JOIN companies c USING (company_id))
+QUALIFY rank <= 50
+"""

@@ -12,14 +12,19 @@ def clamp01(c: Column) -> Column:
 
 
 def round_half_even(c: Column, places: int) -> Column:
-    """Round a double in [0, 1000) to ``places`` decimals like Python's ``round``.
+    """Round a double in (-1000, 1000) to ``places`` decimals like Python's ``round``.
 
     Python rounds the exact binary value half-to-even; ``format_number`` does
-    the same except for the single value 5e-(places+1), whose shortest decimal
-    form looks like a tie.  Values here are ratios and scores well below 1000,
+    the same except for the values +-5e-(places+1), whose shortest decimal
+    forms look like ties.  Values here are ratios and scores well below 1000,
     so no thousands separator appears.
     """
     tie = 5 * 10 ** -(places + 1)
     step = 10.0 ** -places
     formatted = F.regexp_replace(F.format_number(c, places), ",", "").cast("double")
-    return F.when(c.isNull(), F.lit(None).cast("double")).when(c == F.lit(tie), F.lit(step)).otherwise(formatted)
+    return (
+        F.when(c.isNull(), F.lit(None).cast("double"))
+        .when(c == F.lit(tie), F.lit(step))
+        .when(c == F.lit(-tie), F.lit(-step))
+        .otherwise(formatted)
+    )

@@ -262,3 +262,17 @@ def test_profile_parser_edge_cases():
     assert p["links"] == ["https://profile.directory.example/company/b#top", "https://profile.directory.example/company/c?x=1"]
     empty = parse_profile("", "https://x.example/")
     assert empty["company_name_text"] is None and empty["links"] == []
+
+
+def test_rounding_matches_python(spark):
+    import random
+
+    from kigyo.functions.numeric import round_half_even
+
+    rng = random.Random(7)
+    vals = [i / 20000 for i in range(-20000, 20001)] + [rng.uniform(-1, 1) for _ in range(5000)]
+    vals += [0.0625, -0.0625, 5e-5, -5e-5, 5e-4, -5e-4, 0.00015, 999.99995]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    for places in (3, 4):
+        got = [r[0] for r in df.select(round_half_even(F.col("v"), places)).collect()]
+        assert [g for g, v in zip(got, vals) if g != round(v, places)] == []

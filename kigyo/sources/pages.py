@@ -166,10 +166,10 @@ def crawl_depth(pages: DataFrame, seeds: list[str], selectors: ProfileSelectors
             .select(F.col("dst").alias("url"))
             .distinct()
             .join(reached.select("url"), "url", "left_anti")
+            .withColumn("depth", F.lit(depth))
         )
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
+        reached = cut_lineage(reached.unionByName(nxt))
+        frontier = reached.filter(F.col("depth") == depth).select("url")
+        if frontier.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(nxt.withColumn("depth", F.lit(depth))))
-        frontier = nxt
     return reached.select("url", F.col("depth").cast("int").alias("depth"))

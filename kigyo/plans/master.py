@@ -74,9 +74,14 @@ def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     return qops.validation_summary(qops.validate_companies(_companies(spark, root)))
 
 
-def quality_gate(spark: SparkSession, root: str, threshold: float = qops.PASS_RATE_TARGET) -> DataFrame:
-    """The gate row for the master table (the row itself never raises)."""
-    return qops.quality_gate(qops.validate_companies(_companies(spark, root)), threshold)
+def quality_gate(
+    spark: SparkSession, root: str, threshold: float = qops.PASS_RATE_TARGET, enforce: bool = False
+) -> DataFrame:
+    """The gate row for the master table; with ``enforce`` a breach raises QualityGateBreached."""
+    gate = qops.quality_gate(qops.validate_companies(_companies(spark, root)), threshold)
+    if enforce:
+        qops.enforce_gate(gate.first())
+    return gate
 
 
 def constraint_audit(spark: SparkSession, root: str) -> DataFrame:

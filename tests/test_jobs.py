@@ -169,3 +169,16 @@ def test_page_to_bronze_round_trip(spark):
     assert nulls > 0
     again = crawl.page_to_bronze(spark, root, fresh_path(spark, "test_landing"))
     assert sorted(spark_rows(again), key=repr) == sorted(spark_rows(landed), key=repr)
+
+
+def test_quality_gate_enforce(spark):
+    import pytest
+
+    from kigyo.operators.quality import QualityGateBreached
+
+    root = data_root(ROOT_SCALE)
+    row = master.quality_gate(spark, root).first()
+    if row["breached"]:
+        with pytest.raises(QualityGateBreached, match=f"{row['pass_rate']:.4f}"):
+            master.quality_gate(spark, root, enforce=True)
+    assert master.quality_gate(spark, root, threshold=0.0, enforce=True).first()["breached"] is False

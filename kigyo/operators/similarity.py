@@ -80,12 +80,12 @@ def similar_pairs(
 
     Both inputs carry their key, the block columns, ``grams`` and ``gsize``
     (one row per key; rows without a set are ignored).  With ``self_join`` the
-    two inputs are the same nodes and each unordered pair is returned once,
-    with left_key < right_key.  ``threshold`` must be above 0.
+    left nodes are joined with themselves (``right`` is not used) and each
+    unordered pair is returned once, with left_key < right_key.  ``threshold`` must be above 0.
     """
     block = block or []
     lnodes = left.filter(F.col("grams").isNotNull()).select(left_key, *block, "grams", "gsize")
-    rnodes = right.filter(F.col("grams").isNotNull()).select(right_key, *block, "grams", "gsize")
+    rnodes = None if self_join else right.filter(F.col("grams").isNotNull()).select(right_key, *block, "grams", "gsize")
     freqs = _token_frequencies([lnodes] if self_join else [lnodes, rnodes], block)
     lp = _prefix_tokens(lnodes, freqs, left_key, block, threshold)
     rp = lp if self_join else _prefix_tokens(rnodes, freqs, right_key, block, threshold)
@@ -95,8 +95,9 @@ def similar_pairs(
     if self_join:
         cand = cand.filter(F.col(left_key) < F.col(right_key))
     la = lnodes.select(left_key, *block, F.col("grams").alias("_ga"), F.col("gsize").alias("_la"))
-    rb = rnodes.select(right_key, *block, F.col("grams").alias("_gb"), F.col("gsize").alias("_lb"))
-    if self_join:
+    if not self_join:
+        rb = rnodes.select(right_key, *block, F.col("grams").alias("_gb"), F.col("gsize").alias("_lb"))
+    else:
         rb = la.select(
             F.col(left_key).alias(right_key), *block, F.col("_ga").alias("_gb"), F.col("_la").alias("_lb")
         )

@@ -200,10 +200,14 @@ def match_leads(leads: DataFrame, companies: DataFrame, threshold: float = LEAD_
     numbered = cut_lineage(numbered.select("lead_id", "company_name", "num_company_id"))
 
     unmatched = numbered.filter(F.col("num_company_id").isNull())
-    lead_sets = with_trigrams(unmatched.select("lead_id", "company_name"))
+    # Both trigram tables feed several joins; materializing them keeps the
+    # Python normalization to one pass over leads and one over companies.
+    lead_sets = cut_lineage(with_trigrams(unmatched.select("lead_id", "company_name")))
     comp = with_trigrams(companies.select("company_id", "company_name")).filter(F.col("grams").isNotNull())
-    comp_nodes = comp.groupBy("norm_name").agg(
-        F.first("grams").alias("grams"), F.first("gsize").alias("gsize"), F.min("company_id").alias("cand_id")
+    comp_nodes = cut_lineage(
+        comp.groupBy("norm_name").agg(
+            F.first("grams").alias("grams"), F.first("gsize").alias("gsize"), F.min("company_id").alias("cand_id")
+        )
     )
     pairs = similar_pairs(lead_sets, comp_nodes, "lead_id", "norm_name", threshold)
     pairs = pairs.join(comp_nodes.select("norm_name", "cand_id"), "norm_name")

@@ -43,15 +43,18 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably so long iterative plans stay short.
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Uses a reliable checkpoint (written to the shared checkpoint folder), which
-    survives the loss of the executors that computed it.
+    The result's plan starts at the written files, so iterative jobs keep
+    short plans and a lost executor never forces recomputation of what came
+    before.  Unlike an eager ``DataFrame.checkpoint()`` (which computes its
+    input once for the action and again to write the checkpoint unless it was
+    cached), the input is computed exactly once.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(spark)}/kigyo-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession, zip_dir: str) -> str:

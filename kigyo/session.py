@@ -42,6 +42,27 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+#: Tables this process wrote to cut lineage; only these may be removed again.
+_written_tables: set[str] = set()
+
+
+def write_table(df: DataFrame) -> tuple[DataFrame, str]:
+    """Store ``df`` as a Parquet table in the shared checkpoint folder; return it read back, and its path."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/kigyo-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    _written_tables.add(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Remove a table that ``write_table`` made in this process and that no pending plan reads."""
+    if path in _written_tables:
+        _written_tables.remove(path)
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -51,10 +72,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     input once for the action and again to write the checkpoint unless it was
     cached), the input is computed exactly once.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/kigyo-tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return write_table(df)[0]
 
 
 def ship_package(spark: SparkSession, zip_dir: str) -> str:

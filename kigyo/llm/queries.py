@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kigyo.llm.byte_bpe import decode_digest, encode_documents
 from kigyo.llm.repeated_passages import remove_repeated_passages
 from kigyo.llm.simhash import near_duplicate_groups
 
@@ -13,6 +16,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def tokenizer_dir() -> str:
+    """Folder of the tokenizer files, from the environment variable TOKENIZER_DIR."""
+    return os.environ["TOKENIZER_DIR"]
+
+
 def passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document once every repeated 400-byte string is gone."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
@@ -22,3 +30,9 @@ def passage_removal(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document (three-word shingles, two bits)."""
     return near_duplicate_groups(_table(spark, root, "documents"), shingle_words=3, max_bits=2)
+
+
+def byte_pair_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's byte-pair token ids and of the text that they decode to."""
+    ranks = f"{tokenizer_dir()}/byte_bpe_50k.tiktoken"
+    return decode_digest(encode_documents(_table(spark, root, "documents"), ranks), ranks)

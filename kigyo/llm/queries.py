@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kigyo.llm.byte_bpe import decode_digest, encode_documents
+from kigyo.llm.packing import pack_sequences
+from kigyo.llm.pivot_search import top_inner_products
 from kigyo.llm.repeated_passages import remove_repeated_passages
 from kigyo.llm.simhash import near_duplicate_groups
+from kigyo.llm.token_table import read_token_table, write_token_table
+from kigyo.llm.url_rules import judge_urls
+from kigyo.llm.vantage_trees import nearest_by_cosine
+from kigyo.session import fresh_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,3 +42,44 @@ def byte_pair_digests(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's byte-pair token ids and of the text that they decode to."""
     ranks = f"{tokenizer_dir()}/byte_bpe_50k.tiktoken"
     return decode_digest(encode_documents(_table(spark, root, "documents"), ranks), ranks)
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place, length and checksum in the stored token ids, read back from the files."""
+    path = fresh_path(spark, "token_ids")
+    write_token_table(_table(spark, root, "documents"), path, f"{tokenizer_dir()}/byte_bpe_50k.json")
+    stored = read_token_table(spark, path)
+    return stored.select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of all documents in training sequences of 1,024 tokens."""
+    return pack_sequences(_table(spark, root, "documents"), f"{tokenizer_dir()}/byte_bpe_50k.json", length=1024)
+
+
+#: Which sites and languages of the crawl to use: English everywhere but at one publisher, no Spanish or French from .net.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each crawled page may be used, by the rules for its URL."""
+    pages = _table(spark, root, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).drop("url")
+
+
+def highest_inner_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others, exactly."""
+    return top_inner_products(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest neighbours by cosine found for every fiftieth embedding."""
+    return nearest_by_cosine(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kigyo.llm.byte_bpe import decode_digest, encode_documents
+from kigyo.llm.language_id import fit_languages, predicted_language
+from kigyo.llm.language_model import score_documents
 from kigyo.llm.packing import pack_sequences
 from kigyo.llm.pivot_search import top_inner_products
 from kigyo.llm.repeated_passages import remove_repeated_passages
 from kigyo.llm.simhash import near_duplicate_groups
+from kigyo.llm.text import fold
 from kigyo.llm.token_table import read_token_table, write_token_table
 from kigyo.llm.url_rules import judge_urls
 from kigyo.llm.vantage_trees import nearest_by_cosine
@@ -83,3 +86,20 @@ def highest_inner_products(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest neighbours by cosine found for every fiftieth embedding."""
     return nearest_by_cosine(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of each document; a quarter of them is held out from learning."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 4) == 2
+    model = fit_languages(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), predicted_language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of each document under the language model; a seventh of them is held out from learning."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 7) == 2
+    scores = score_documents(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

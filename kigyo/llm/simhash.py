@@ -22,7 +22,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kigyo.llm.text import byte_words
@@ -211,3 +211,18 @@ def near_duplicate_groups(
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``docs`` with one row for each near-duplicate group: the one with the smallest id.
+
+    Of rows that repeat that id, the one with the smallest text stays.  Rows
+    without an id cannot be told apart and all stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_column, text_column)
+    first = groups.filter(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
+    place = F.row_number().over(Window.partitionBy(id_column).orderBy(text_column))
+    kept = docs.join(first, id_column, "left_semi").withColumn("_place_in_id", place).filter("_place_in_id = 1")
+    return kept.select(*docs.columns).unionByName(docs.filter(F.col(id_column).isNull()))

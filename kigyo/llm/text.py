@@ -41,3 +41,23 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     return data[ends[0] : ends[-1]], ends - ends[0]
+
+
+_ASCII_LOWER = np.arange(256, dtype=np.uint8)
+_ASCII_LOWER[65:91] += 32
+_WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+def word_column(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of ``byte_words`` for a whole column end to end, and where each row's words start (with the total last)."""
+    data, starts = flat_bytes(texts)
+    inside = ~_WHITE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    heads = starts[:-1][starts[:-1] < len(data)]
+    begins[heads] = inside[heads]
+    place = np.flatnonzero(begins)
+    letters = _ASCII_LOWER[data[inside]]
+    offsets = np.r_[(np.cumsum(inside, dtype=np.int64)[place] - 1), len(letters)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(place), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    return words, np.searchsorted(place, starts)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -122,11 +123,10 @@ class BytePairEncoder:
                 at -= size[token]
         return out
 
-    def __call__(self, texts: list[str]) -> list[list[int]]:
-        return [[i for piece in self._pieces(text) for i in self.encode_piece(piece.encode())] for text in texts]
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as 32-bit integers."""
+        pieces, encode = self._pieces, self.encode_piece
+        return [array("I", [i for piece in pieces(text) for i in encode(piece.encode())]).tobytes() for text in texts]
 
 
 def encode_documents(

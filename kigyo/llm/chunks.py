@@ -10,8 +10,7 @@ with array operations.  The result is that of encoding the whole text.
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +48,9 @@ def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Encodes columns of texts by way of ``encode``, which takes a list of texts and returns the ids of each."""
+    """Encodes columns of texts by way of ``encode``, which returns the ids of each text in a list as 32-bit integers."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
 
@@ -62,7 +61,7 @@ class ChunkEncoder:
         """Ids of each chunk as 32-bit integers. The first chunks seen, so nearly all common ones, are kept."""
         known = self._known
         new = [x for x in chunks if x not in known]
-        found = {x: array("I", ids).tobytes() for x, ids in zip(new, self._encode([x.decode() for x in new]))}
+        found = dict(zip(new, self._encode([x.decode() for x in new])))
         if len(known) < KEPT_CHUNKS:
             known.update(found)
             return [known[x] for x in chunks]
@@ -79,12 +78,14 @@ class ChunkEncoder:
         coded = chunks.dictionary_encode()
         code = coded.indices.to_numpy()
         ids = self._ids(coded.dictionary.to_pylist())
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        first = np.cumsum(size) - size
+        # A text is under 2 GB, so 32 bits hold every place.
+        size = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        first = np.cumsum(size, dtype=np.int32) - size
         count = size[code]
-        place = np.cumsum(count)
-        shift = first[code] - (place - count)
-        out = np.frombuffer(b"".join(ids), np.uint32)[np.repeat(shift, count) + np.arange(place[-1])]
+        place = np.cumsum(count, dtype=np.int32)
+        at = np.repeat(first[code] - (place - count), count)
+        at += np.arange(place[-1], dtype=np.int32)
+        out = np.frombuffer(b"".join(ids), np.uint32)[at]
         return out, np.r_[0, place][np.searchsorted(cuts, starts)]
 
 
@@ -122,5 +123,10 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(stored)
         self._tokenizer.encode_special_tokens = True
 
-    def __call__(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if not texts:
+            return []
+        found = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)  # quicker than one call for each
+        ids = np.array(found.ids, np.uint32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(texts)))).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]

@@ -20,7 +20,7 @@ from kigyo.llm.text import flat_bytes, slices
 #: Bytes of text encoded in one step.
 STEP = 6_000_000
 #: Most chunks whose ids are kept for later texts.
-KEPT_CHUNKS = 500_000
+KEPT_CHUNKS = 800_000
 #: White space outside ASCII, in UTF-8. It can merge with spaces beside it, so texts that hold any are not cut.
 _RARE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _BYTE = np.arange(256)

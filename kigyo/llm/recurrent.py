@@ -62,11 +62,12 @@ class RecurrentModel:
         """Natural log-probability of each token after its state; with ``slopes``, also the error of the states."""
         w, of = self.weights, self._classes(tokens)
         logits = states @ w["class"] + w["class_bias"]
-        chance, total = _softmax(logits)
+        powers, sums, total = _powers(logits)
         rows = np.arange(len(tokens))
         score = logits[rows, of] - total
         error = np.zeros_like(states)
         if slopes is not None:
+            chance = powers / sums[:, None]
             chance[rows, of] -= 1
             slopes["class"], slopes["class_bias"] = states.T @ chance, chance.sum(axis=0)
             slopes["word"], slopes["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
@@ -79,10 +80,11 @@ class RecurrentModel:
                 continue
             mine = order[start:end]
             logits = states[mine] @ w["word"][low:high].T + w["word_bias"][low:high]
-            chance, total = _softmax(logits)
+            powers, sums, total = _powers(logits)
             at = np.arange(len(mine)), tokens[mine] - low
             score[mine] += logits[at] - total
             if slopes is not None:
+                chance = powers / sums[:, None]
                 chance[at] -= 1
                 slopes["word"][low:high] = chance.T @ states[mine]
                 slopes["word_bias"][low:high] = chance.sum(axis=0)
@@ -180,8 +182,10 @@ class RecurrentModel:
         self.weights[name][at] -= np.float32(rate) * slope / np.sqrt(seen)
 
 
-def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _powers(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Powers of the logits, their sums, and the logarithm of the sum that softmax divides by."""
     top = logits.max(axis=1)
-    chance = np.exp(logits - top[:, None])
-    total = chance.sum(axis=1)
-    return chance / total[:, None], np.log(total) + top
+    powers = np.subtract(logits, top[:, None])
+    np.exp(powers, out=powers)
+    sums = powers.sum(axis=1)
+    return powers, sums, np.log(sums) + top

@@ -35,7 +35,7 @@ from kigyo.llm.text import flat_bytes, slices
 from kigyo.session import cut_lineage
 
 #: Bytes hashed in one step.
-STEP = 4_000_000
+STEP = 2_000_000
 #: Strings in each part of a range that is split for the first time.
 BLOCK = 16
 _RANGE = "key long, key2 int, part long, start long, stop long, core long, cover long"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kigyo.functions.text import fold_fullwidth_digits, unicode_digits_only
 from kigyo.operators.similarity import jaccard, similar_pairs, trigram_set, with_trigrams
+from kigyo.operators.components import connected_components
 from kigyo.session import cut_lineage
 
 NEAR_DUPLICATE_THRESHOLD = 0.8
@@ -24,7 +25,7 @@ def name_search(companies: DataFrame, queries: Sequence[str], k: int = 10) -> Da
     window is limited per task before its shuffle.
     """
     spark = companies.sparkSession
-    qdf = spark.createDataFrame([(q,) for q in queries], "query string")
+    qdf = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query string")
     qsets = with_trigrams(qdf, "query", "_qn").filter(F.col("grams").isNotNull())
     qtok = F.broadcast(qsets.select("query", F.col("gsize").alias("qsize"), F.explode("grams").alias("tok")))
     cs = with_trigrams(companies.select("company_id", "company_name")).filter(F.col("grams").isNotNull())
@@ -99,38 +100,6 @@ def near_duplicate_companies(companies: DataFrame, threshold: float = NEAR_DUPLI
     return cross_name.unionByName(same_name)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest vertex id of each vertex's connected component (label propagation).
-
-    ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Each round every vertex takes the smallest label among itself and its
-    neighbours; rounds repeat until no label changes.  Labels are checkpointed
-    each round so lineage stays short, and a hub vertex only skews a join that
-    adaptive execution splits.
-    """
-    und = cut_lineage(
-        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .filter(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        best = offers.groupBy("id").agg(F.min("label").alias("offer"))
-        new = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        new = cut_lineage(new)
-        changed = new.filter(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels
-
-
 def company_clusters(companies: DataFrame, threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
     """Transitive groups of records sharing a corporate number or a near-identical name.
 

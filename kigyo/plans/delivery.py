@@ -11,7 +11,7 @@ from kigyo.sources.tables import read_table
 
 # Transient failures worth retrying; malformed records are permanent.
 TRANSIENT_ERRORS: tuple[type[BaseException], ...] = (OSError, TimeoutError, ConnectionError)
-LANDING_POLICY = ops.RetryPolicy(retry_on=TRANSIENT_ERRORS)
+LANDING_POLICY = ops.Backoff(retry_on=TRANSIENT_ERRORS)
 
 
 def run_handler_job(spark: SparkSession, lines: DataFrame, target: str, handler=decode_crawl_line, policy=LANDING_POLICY) -> DataFrame:

@@ -64,7 +64,7 @@ def write_score_partitions(scores: DataFrame, target: str) -> None:
     files instead of one small file per task.
     """
     (
-        scores.repartition("score_date")
+        scores.hint("rebalance", F.col("score_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("score_date")

@@ -118,7 +118,7 @@ def build_gold_companies(spark: SparkSession, silver_path: str, gold_path: str)
     silver = spark.read.schema(COMPANIES).parquet(silver_path)
     resolved = rops.resolve_entities(silver)
     (
-        resolved.repartition("prefecture_code")
+        resolved.hint("rebalance", F.col("prefecture_code"))
         .write.mode("overwrite")
         .partitionBy("prefecture_code")
         .parquet(gold_path)

@@ -100,7 +100,7 @@ def daily_refresh(
     gold = run_root + "/gold/companies"
     n = _write_counted(
         rops.resolve_entities(companies), "gold",
-        lambda d: d.repartition("prefecture_code").write.partitionBy("prefecture_code").parquet(gold),
+        lambda d: d.hint("rebalance", F.col("prefecture_code")).write.partitionBy("prefecture_code").parquet(gold),
     )
     report.add("gold_companies", n, gold)
     activities = read_table(spark, root, "activities")

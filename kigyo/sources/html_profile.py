@@ -99,6 +99,7 @@ class _ProfileParser(HTMLParser):
         self.corporate_number: str | None = None
         self.links: list[str] = []
         self.raw_depth = 0
+        self.open_text: list[str] = []
 
     def _close_implied(self, tag: str) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
@@ -119,6 +120,7 @@ class _ProfileParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.raw_depth:
             return
+        self.open_text = []
         attr_map = {k: ("" if v is None else v) for k, v in attrs}
         classes = attr_map.get("class", "").split()
         self._close_implied(tag)
@@ -126,7 +128,11 @@ class _ProfileParser(HTMLParser):
             self.corporate_number = attr_map[self.number_attr]
         if self.link_sel.matches(tag, classes, attr_map) and "href" in attr_map:
             href = attr_map["href"].strip(_URL_STRIP)
-            self.links.append(urljoin(self.base_url, href))
+            try:
+                href = urljoin(self.base_url, href)
+            except ValueError:  # not a URL (say, an unclosed bracket in the host): keep it as written
+                pass
+            self.links.append(href)
         el = _Element(tag)
         for f, s in self.sel.items():
             if f not in self.matched and s.matches(tag, classes, attr_map):
@@ -148,6 +154,7 @@ class _ProfileParser(HTMLParser):
     def handle_endtag(self, tag):
         if self.raw_depth and tag not in RAW_TEXT_ELEMENTS:
             return
+        self.open_text = []
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
@@ -161,17 +168,23 @@ class _ProfileParser(HTMLParser):
         for f in self.stack[-1].targets:
             if self.text[f] is None:
                 self.text[f] = data
+                self.open_text.append(f)
+            elif f in self.open_text:  # a bare "<" splits one text node into several calls
+                self.text[f] += data
+
+    def handle_comment(self, data):
+        self.open_text = []
+
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)  # as browsers read "<![" outside of SVG and MathML
 
 
 def parse_profile(html: str | None, url: str | None, selectors: ProfileSelectors = ProfileSelectors()) -> dict:
     """Raw field texts, the corporate number attribute and resolved link URLs of one page."""
     p = _ProfileParser(url, selectors)
     if html:
-        try:
-            p.feed(html)
-            p.close()
-        except Exception:  # malformed markup ends extraction; what was found is kept
-            pass
+        p.feed(html)
+        p.close()
     out = {f"{f}_text": p.text[f] for f in TEXT_FIELDS}
     out["corporate_number"] = p.corporate_number
     out["links"] = p.links

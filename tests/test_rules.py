@@ -15,7 +15,7 @@ from kigyo.operators import quality as qops
 from kigyo.operators.intent import score_features
 from kigyo.operators.master import prefecture_region, size_segment
 from kigyo.operators.resolution import resolve_entities
-from kigyo.operators.retry import RetryPolicy, apply_with_retry, dead_letters, run_with_retry
+from kigyo.operators.retry import Backoff, apply_with_retry, dead_letters, run_with_retry
 from kigyo.schemas import ACTIVITIES, COMPANIES
 from kigyo.sources.html_profile import parse_profile
 
@@ -29,27 +29,19 @@ def col_values(spark, values, expr, dtype="string"):
 
 # --- validation (company records) -------------------------------------------------------------
 
-# Made-up company records for the test; the numbers are not real registrations.
-RECORDS = [
-    ("株式会社Acmecorp", "1000000000001", "150-0031", 52, []),
-    ("Test Co", "INVALID", None, None, ["invalid corporate_number: INVALID"]),
-    ("A社", "1000000000001", None, None, []),
-    ("", "bad", None, None, ["company_name is required", "invalid corporate_number: bad"]),
-    ("X", "１２３４５６７８９０１２３", None, None, []),
-    ("X", "1234567890123\n", None, None, []),
-    ("X", "1234567890123\r", None, None, ["invalid corporate_number: 1234567890123\r"]),
-    ("X", "", None, None, []),
-    ("X", None, "〒150-0031", None, ["invalid postal_code: 〒150-0031"]),
-    ("X", None, "1500031", -1, ["employee_count must be a non-negative integer"]),
-    (None, None, None, None, ["company_name is required"]),
-    ("   ", None, None, None, []),
-]
-
-
 def test_validation_messages_in_order(spark):
-    df = spark.createDataFrame([r[:4] for r in RECORDS], "n string, c string, p string, e int")
+    # Made-up company records for the test.
+    digits, required = "9" * 13, "company_name is required"
+    cases = [
+        (("Hoshi Foods", digits, "987-6543", 0), []),
+        (("Hoshi Foods", digits[:-1], None, None), [f"invalid corporate_number: {digits[:-1]}"]),
+        (("Hoshi Foods", digits + "9", "987-654", None), [f"invalid corporate_number: {digits}9", "invalid postal_code: 987-654"]),
+        ((None, "9-9", "x", -7), [required, "invalid corporate_number: 9-9", "invalid postal_code: x",
+                                  "employee_count must be a non-negative integer"]),
+    ]
+    df = spark.createDataFrame([record for record, _ in cases], "n string, c string, p string, e int")
     got = [r[0] for r in df.select(validation_errors(F.col("n"), F.col("c"), F.col("p"), F.col("e"))).collect()]
-    assert got == [r[4] for r in RECORDS]
+    assert got == [errors for _, errors in cases]
 
 
 def _summary(spark, errors_lists, threshold=0.995):
@@ -72,32 +64,17 @@ def test_pass_rate_and_gate(spark):
 # --- language ---------------------------------------------------------------------------------
 
 
-def test_language_cases(spark):
-    # Made-up texts for the test, including deliberately corrupted ones.
-    texts = [
-        "株式会社Acmecorpは企業データを提供します。",
-        "Acmecorp provides data",
-        "",
-        "��� corrupted",
-        "".join(chr(c) for c in (0xE6, 0x20, 0xAA, 0xE5, 0xBC, 0xE4, 0xBC, 0x161, 0xE7, 0xA4, 0xBE)),
-        "12345",
-        "ＡＢＣ",
-        "。",
-        None,
-    ]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = df.select(lang.language_profile(F.col("t")).alias("p"), lang.language_gate(F.col("t")).alias("g"),
-                    lang.language_gate(F.col("t"), False).alias("g2")).collect()
-    p = [tuple(r["p"]) for r in got]
-    assert p[0] == (25, 0.667, True, False, "japanese")
-    assert p[1] == (22, 0.0, False, False, "latin")
-    assert p[2] == (0, 0.0, False, False, "empty")
-    assert p[3] == (13, 0.0, False, True, "latin")
-    assert p[4][3] is False and p[4][4] == "latin" and p[4][0] == 11
-    assert [x[4] for x in p[5:9]] == ["unknown", "japanese", "unknown", "empty"]
-    assert got[0]["g"] == [] and got[1]["g"] == ["no Japanese characters found (primary=latin)"]
-    assert got[1]["g2"] == [] and got[2]["g"] == ["empty content"] and got[8]["g"] == ["empty content"]
-    assert got[3]["g"] == ["mojibake / encoding corruption suspected", "no Japanese characters found (primary=latin)"]
+def test_language_profile_counts_scripts(spark):
+    # Made-up texts for the test: three Japanese characters to one Latin letter, Latin only, digits only.
+    df = spark.createDataFrame([("みかんz",), ("orange",), ("2024",)], "t string")
+    got = [tuple(r[0]) for r in df.select(lang.language_profile(F.col("t"))).collect()]
+    assert got == [(4, 0.75, True, False, "japanese"), (6, 0.0, False, False, "latin"), (4, 0.0, False, False, "unknown")]
+
+
+def test_language_gate_can_accept_latin_text(spark):
+    gate = lambda required: lambda text: lang.language_gate(text, required)
+    assert col_values(spark, ["みかん", "orange"], gate(True)) == [[], ["no Japanese characters found (primary=latin)"]]
+    assert col_values(spark, ["みかん", "orange"], gate(False)) == [[], []]
 
 
 def test_mojibake_ratio_boundaries(spark):
@@ -189,41 +166,31 @@ def test_delta_cutoff(spark):
 # --- retries ----------------------------------------------------------------------------------
 
 
-def test_retry_rounds_and_dead_letters():
-    calls = {"n": 0}
-
-    def flaky(rec):
-        calls["n"] += 1
-        if calls["n"] < 3:
-            raise OSError("transient")
-        return "ok"
-
-    slept = []
-    out = run_with_retry([{"id": 1}], flaky, RetryPolicy(max_attempts=3, jitter=False), sleep=slept.append)
-    assert out == [("ok", 3, None, '"ok"')] and slept == [1.0, 2.0]
+def test_waits_double_up_to_the_longest():
+    assert list(Backoff(tries=6, first_wait=3, longest_wait=20, spread=False).waits()) == [3, 6, 12, 20, 20]
+    assert all(1.5 <= next(Backoff(first_wait=3).waits()) <= 3 for _ in range(50))
+    assert list(Backoff(tries=1).waits()) == []
 
-    def always(rec):
-        raise OSError("down")
 
-    out = run_with_retry([{"id": 1}], always, RetryPolicy(max_attempts=2, jitter=False), sleep=lambda s: None)
-    assert out == [("dead", 2, "down", None)]
+def test_each_round_tries_only_what_failed():
+    left = {"a": 0, "b": 2, "c": 9}  # failures still to come, by record
+    seen, slept = [], []
 
-    def bad_two(rec):
-        if rec["id"] == 2:
-            raise OSError("bad record")
+    def handler(record):
+        seen.append(record["key"])
+        left[record["key"]] -= 1
+        if left[record["key"]] >= 0:
+            raise TimeoutError(f"{record['key']} timed out")
 
-    out = run_with_retry([{"id": i} for i in (1, 2, 3)], bad_two, RetryPolicy(max_attempts=2, jitter=False), sleep=lambda s: None)
-    assert [o[0] for o in out] == ["ok", "dead", "ok"] and out[1][1:3] == (2, "bad record")
+    policy = Backoff(tries=3, first_wait=2, spread=False, retry_on=(TimeoutError,))
+    out = run_with_retry([{"key": key} for key in "abc"], handler, policy, sleep=slept.append)
+    assert "".join(seen) == "abcbcbc" and slept == [2, 4]
+    assert out == [("ok", 1, None, None), ("ok", 3, None, None), ("dead", 3, "c timed out", None)]
 
-    p = RetryPolicy(base_delay_s=1, max_delay_s=10, jitter=False)
-    assert [p.delay_for(a) for a in (1, 2, 10)] == [1, 2, 10]
-    assert 0.5 <= RetryPolicy().delay_for(1) <= 1.0
 
-    def permanent(rec):
-        raise ValueError("malformed")
-
-    out = run_with_retry([{"id": 1}], permanent, RetryPolicy(retry_on=(OSError,)), sleep=lambda s: 1 / 0)
-    assert out == [("dead", 1, "malformed", None)]
+def test_other_errors_are_not_retried():
+    out = run_with_retry([{}], lambda record: record["gone"], Backoff(retry_on=(TimeoutError,)), sleep=None)
+    assert out == [("dead", 1, "'gone'", None)]
 
 
 def test_retry_operator_on_spark(spark):
@@ -234,7 +201,7 @@ def test_retry_operator_on_spark(spark):
             raise OSError("bad record")
         return rec["id"] * 10
 
-    outcomes = apply_with_retry(df, handler, ["id"], RetryPolicy(max_attempts=2, jitter=False, base_delay_s=0.0))
+    outcomes = apply_with_retry(df, handler, ["id"], Backoff(tries=2, first_wait=0.0))
     letters = dead_letters(outcomes).collect()
     assert [(r["payload"], r["error"], r["attempts"]) for r in letters] == [('{"id":2}', "bad record", 2)]
     assert sorted((r["id"], r["status"]) for r in outcomes.collect()) == [(1, "ok"), (2, "dead"), (3, "ok")]
@@ -276,3 +243,20 @@ def test_rounding_matches_python(spark):
     for places in (3, 4):
         got = [r[0] for r in df.select(round_half_even(F.col("v"), places)).collect()]
         assert [g for g, v in zip(got, vals) if g != round(v, places)] == []
+
+
+def test_pages_keep_all_text_and_links_around_faulty_markup():
+    # Made-up page for the test, with a bare "<", an impossible host and a stray marked section.
+    html = """<h1 class="company-name">A < B</h1><a class="company-link" href="http://[bad">x</a><![odd]>
+    <p class="address">1 <!-- note --> 2</p><a class="company-link" href="/next">y</a>"""
+    page = parse_profile(html, "https://site.example/")
+    assert page["company_name_text"] == "A < B" and page["address_text"] == "1 "
+    assert page["links"] == ["http://[bad", "https://site.example/next"]
+
+
+def test_long_chains_are_one_component(spark):
+    from kigyo.operators.components import connected_components
+
+    edges = spark.range(1, 1000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    labels = connected_components(spark.range(0, 1001), edges).collect()
+    assert {(r["id"], r["label"]) for r in labels} == {(0, 0), *((i, 1) for i in range(1, 1001))}

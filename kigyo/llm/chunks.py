@@ -19,8 +19,8 @@ from kigyo.llm.text import flat_bytes, slices
 
 #: Bytes of text encoded in one step.
 STEP = 6_000_000
-#: Most chunks whose ids are kept for later texts.
-KEPT_CHUNKS = 800_000
+#: About how many chunks have their ids kept for later texts. A million take some 250 MB in each Python worker.
+KEPT_CHUNKS = 250_000
 #: White space outside ASCII, in UTF-8. It can merge with spaces beside it, so texts that hold any are not cut.
 _RARE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _BYTE = np.arange(256)
@@ -50,19 +50,19 @@ def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 class ChunkEncoder:
     """Encodes columns of texts by way of ``encode``, which returns the ids of each text in a list as 32-bit integers."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], kept: int = KEPT_CHUNKS) -> None:
+        self._encode, self._kept = encode, kept
         self._known: dict[bytes, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return {"_encode": self._encode, "_known": {}}
+        return {"_encode": self._encode, "_kept": self._kept, "_known": {}}
 
     def _ids(self, chunks: list[bytes]) -> list[bytes]:
         """Ids of each chunk as 32-bit integers. The first chunks seen, so nearly all common ones, are kept."""
         known = self._known
         new = [x for x in chunks if x not in known]
         found = dict(zip(new, self._encode([x.decode() for x in new])))
-        if len(known) < KEPT_CHUNKS:
+        if len(known) < self._kept:
             known.update(found)
             return [known[x] for x in chunks]
         return [known[x] if x in known else found[x] for x in chunks]

@@ -161,7 +161,8 @@ def fit_languages(
                 if size[0]:
                     count = np.bincount(found, minlength=FEATURES)
                     at = np.flatnonzero(count)
-                    rows.append((at, 100 * count[at] / size[0] * inverse[at]))
+                    values = 100 * count[at] / size[0] * inverse[at]
+                    rows.append((at.astype(np.uint16), values.astype(np.float32)))  # one task holds the whole sample
                     labels.append(label.as_py())
                     held.append(place.as_py() % 5 == 0)
         if rows:

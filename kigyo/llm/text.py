@@ -32,6 +32,7 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.R
         held += n
     if start < batch.num_rows:
         yield batch.slice(start)
+    pa.default_memory_pool().release_unused()  # workers live on, and would hold it through later stages
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

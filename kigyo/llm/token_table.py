@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kigyo.llm.chunks import ChunkEncoder, LibraryEncoder, encoded_documents
+from kigyo.llm.chunks import KEPT_CHUNKS, ChunkEncoder, LibraryEncoder, encoded_documents
 from kigyo.llm.offsets import with_offset
 from kigyo.llm.packed_integers import pack, unpack
 
@@ -30,7 +30,7 @@ def write_token_table(
     come first; rows that repeat an id stand side by side, in order of text.
     Other columns are ignored.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(ChunkEncoder(LibraryEncoder(tokenizer_file)))
+    encoder = docs.sparkSession.sparkContext.broadcast(ChunkEncoder(LibraryEncoder(tokenizer_file), kept=3 * KEPT_CHUNKS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, total = TaskContext.get().partitionId(), 0

@@ -188,6 +188,7 @@ def predicted_language(model: LanguageModel, text: Column) -> Column:
 
     The language is ``und`` with score 0 for a null text, one without letters,
     and when the model knows no language.  Whole texts are read, however long.
+    A filter on the result does not run the model a second time.
     """
 
     @F.pandas_udf("lang string, score double")
@@ -204,4 +205,4 @@ def predicted_language(model: LanguageModel, text: Column) -> Column:
         rows = np.concatenate(parts)
         return pd.DataFrame({"lang": rows[:, 0], "score": rows[:, 1].astype(float)})
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # else a filter on it gets a copy of its own

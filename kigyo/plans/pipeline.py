@@ -1,117 +1,88 @@
-"""The daily job: extract, land, cleanse, gate, curate and score.
+"""The daily job: land crawled pages, cleanse, gate, merge into the master and score.
 
-Stages write their outputs under one run folder and record the rows each
-wrote, counted while writing with ``DataFrame.observe`` (no second pass).  The
-quality gate runs before anything is published: when the cleansing batch's
-validation pass rate misses the threshold the run stops with
-``QualityGateBreached`` and the curated and scored outputs are not written.
+Every stage reads what the one before it stored, so a company found only on a
+new page reaches the scores.  All outputs of a run lie under one folder:
+
+* ``landing``: records of the stored pages as gzipped JSON Lines
+* ``silver/companies`` and ``silver/quarantine``: clean companies, and failing
+  records with their errors
+* ``gold/companies`` and ``gold/intent_scores``: the merged master and the day's
+  scores, written only if the batch passes the quality gate
+* ``stages``: the number of rows that each finished stage stored
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kigyo.operators import cleansing as cops
-from kigyo.operators import quality as qops
-from kigyo.operators import resolution as rops
-from kigyo.plans.activity import run_activity_delta_job
-from kigyo.plans.intent import write_score_partitions
+from kigyo.functions.validation import validation_errors
+from kigyo.operators import quality
+from kigyo.operators.cleansing import cleanse_records, resolve_silver
+from kigyo.operators.gold import merge_silver
 from kigyo.operators.intent import intent_mart
-from kigyo.session import cut_lineage, fresh_path
+from kigyo.plans.cleansing import QUARANTINE_COLUMNS
+from kigyo.plans.intent import read_scores, write_score_partitions
+from kigyo.session import fresh_path, remove_table, write_table
 from kigyo.sources import bronze, pages
 from kigyo.sources.tables import read_table
 
+GOLD_COLUMNS = [
+    "company_id", "corporate_number", "company_name", "prefecture_code", "address", "employee_count", "updated_at", "composite_score",
+]
 
-DOWNSTREAM_STAGES = ("silver", "gold_companies", "gold_activity_deltas", "intent_scores")
-
-
-@dataclass
-class StageReport:
-    rows: list[tuple[str, str, int | None, str | None, str | None]] = field(default_factory=list)
-
-    def add(self, stage: str, n: int | None, path: str | None, status: str = "done", message: str | None = None) -> None:
-        self.rows.append((stage, status, None if n is None else int(n), path, message))
-
-    def to_df(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.rows, "stage string, status string, rows bigint, path string, message string")
 
-
-def _write_counted(df: DataFrame, name: str, writer) -> int:
-    obs = Observation(name)
-    writer(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return obs.get["rows"]
+def landed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed page records in the shape of parsed crawl lines; the path is that of their file, without a line number."""
+    return bronze.read_landed(spark, folder).select(
+        F.input_file_name().alias("path"), F.lit(None).cast("int").alias("line_no"), "dt", "hour",
+        *[F.col(c).cast("timestamp") if c == "crawl_timestamp" else F.col(c) for c in bronze.RECORD_FIELDS],
+        F.lit(None).cast("string").alias("corrupt_line"),
+    )
 
 
 def daily_refresh(
     spark: SparkSession,
     root: str,
     as_of: str | _dt.date = "2024-06-30",
-    gate_threshold: float = qops.PASS_RATE_TARGET,
+    threshold: float = quality.PASS_RATE_TARGET,
     run_root: str | None = None,
-    raise_on_breach: bool = False,
 ) -> DataFrame:
-    """Run the whole daily job on the stored tables; returns one row per stage.
+    """Run the whole daily job into the new folder ``run_root``; returns each firm of the merged master with its score.
 
-    Each row has the stage's status, the rows it wrote and where.  On a gate
-    breach the later stages are reported as skipped and write nothing; with
-    ``raise_on_breach`` the run fails with ``QualityGateBreached`` instead, as a
-    scheduler expects.
+    The run fails with ``QualityGateBreached`` and publishes neither companies
+    nor scores when the share of valid silver companies is below ``threshold``.
     """
     run_root = run_root or fresh_path(spark, "daily")
-    report = StageReport()
-
-    # extract + land: new profile pages become bronze JSON Lines.
-    extracted = pages.profile_extract(read_table(spark, root, "profile_pages")).drop("page_id")
-    landing = run_root + "/landing"
-    folder = f"{landing}/bronze/corporate_profile/company"
-    n = _write_counted(extracted, "landed", lambda d: bronze.land_records(d, landing))
-    report.add("extract_land", n, folder)
-
-    # cleanse: all landed lines, normalized and validated once (checkpointed).
-    lines = bronze.parse_crawl_lines(read_table(spark, root, "crawl_lines"))
-    checked = cut_lineage(cops.cleanse_records(lines, read_table(spark, root, "code_lists")))
-    quarantine = run_root + "/silver/quarantine"
-    n = _write_counted(checked.filter(F.size("errors") > 0), "quarantined", lambda d: d.write.parquet(quarantine))
-    report.add("quarantine", n, quarantine)
-
-    # gate: stop before publishing when the batch misses the pass-rate threshold.
-    gate = qops.quality_gate(checked, gate_threshold).first()
-    try:
-        qops.enforce_gate(gate)
-    except qops.QualityGateBreached as breach:
-        if raise_on_breach:
-            raise
-        report.add("gate", gate["passed"], None, "breached", str(breach))
-        for stage in DOWNSTREAM_STAGES:
-            report.add(stage, None, None, "skipped", "quality gate breached")
-        return report.to_df(spark)
-    report.add("gate", gate["passed"], None, "passed", f"pass rate {gate['pass_rate']:.4f}")
-
-    silver = run_root + "/silver/companies"
-    n = _write_counted(cops.resolve_silver(checked.filter(F.size("errors") == 0)), "silver", lambda d: d.write.parquet(silver))
-    report.add("silver", n, silver)
-
-    # curate: resolved master companies and fresh activity deltas.
-    companies = read_table(spark, root, "companies")
-    gold = run_root + "/gold/companies"
-    n = _write_counted(
-        rops.resolve_entities(companies), "gold",
-        lambda d: d.hint("rebalance", F.col("prefecture_code")).write.partitionBy("prefecture_code").parquet(gold),
-    )
-    report.add("gold_companies", n, gold)
-    activities = read_table(spark, root, "activities")
-    deltas = run_activity_delta_job(spark, activities, run_root + "/gold/activities", as_of, staging=run_root + "/staging/deltas")
-    report.add("gold_activity_deltas", deltas.appended.count(), deltas.target)
-
-    # score: one intent score per master company for the day.
-    scores = run_root + "/gold/intent_scores"
-    n = _write_counted(
-        intent_mart(companies, activities, read_table(spark, root, "headcounts"), as_of),
-        "scores", lambda d: write_score_partitions(d, scores),
-    )
-    report.add("intent_scores", n, scores)
-    return report.to_df(spark)
+
+    def store(df: DataFrame, stage: str) -> DataFrame:
+        df.write.parquet(f"{run_root}/{stage}")
+        return record(spark.read.schema(df.schema).parquet(f"{run_root}/{stage}"), stage)
+
+    def record(stored: DataFrame, stage: str) -> DataFrame:
+        done = stored.agg(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("rows"))
+        done.coalesce(1).write.mode("append").parquet(f"{run_root}/stages")
+        return stored
+
+    # Landing sorts its rows by time in a pass of its own, so pages are parsed into a table first.
+    extracted, extracted_path = write_table(pages.profile_extract(read_table(spark, root, "profile_pages")).drop("page_id"))
+    landed = record(landed_records(spark, bronze.land_records(extracted, f"{run_root}/landing")), "landing")
+    remove_table(spark, extracted_path)
+
+    lines = bronze.parse_crawl_lines(read_table(spark, root, "crawl_lines")).unionByName(landed)
+    checked, checked_path = write_table(cleanse_records(lines, read_table(spark, root, "code_lists")))
+    store(checked.filter(F.size("errors") > 0).select(*QUARANTINE_COLUMNS), "silver/quarantine")
+    silver = store(resolve_silver(checked.filter(F.size("errors") == 0)), "silver/companies")
+    remove_table(spark, checked_path)
+
+    errors = validation_errors(F.col("company_name"), F.col("corporate_number"), employees=F.col("employee_count"))
+    quality.enforce_gate(quality.quality_gate(silver.select(errors.alias("errors")), threshold).first())
+
+    gold = store(merge_silver(read_table(spark, root, "companies"), silver), "gold/companies")
+    scores = f"{run_root}/gold/intent_scores"
+    activities, headcounts = read_table(spark, root, "activities"), read_table(spark, root, "headcounts")
+    write_score_partitions(intent_mart(gold.select("company_id").distinct(), activities, headcounts, as_of), scores)
+    scored = record(read_scores(spark, scores), "gold/intent_scores").select("company_id", "composite_score")
+    return gold.join(scored, "company_id", "left").fillna(0.0, ["composite_score"]).select(*GOLD_COLUMNS)

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from kigyo.plans import activity, intent, master, pipeline
+from kigyo.plans import activity, crawl, intent, master, pipeline
 from kigyo.session import fresh_path
 from kigyo.sources.tables import read_table
 from tests import models as M
-from tests.compare import spark_rows
+from tests.compare import _norm, spark_rows
 from tests.conftest import data_root
 
 ROOT_SCALE = "sf0.01"
@@ -102,21 +106,62 @@ def test_freshness_p95_within_band(spark):
         assert lo <= got[t]["p95_lag_minutes"] <= hi
 
 
-def test_daily_refresh_gate_blocks_publishing(spark):
-    import pytest
-
+def _merged_master(companies, silver):
+    """Each firm's newest row, with its smallest id in the master (None for new firms)."""
+    rows = []
+    for c in companies:
+        number = M._fold_digits(c["corporate_number"] or "") or None
+        address = c["address"].strip() if c["address"] is not None else None
+        rows.append((c["company_id"], number, M.normalize_name(c["company_name"]), c["prefecture_code"], address, c["employee_count"], c["updated_at"]))
+    columns = ["corporate_number", "company_name", "prefecture_code", "address", "employee_count", "updated_at"]
+    rows += [(None, *(r[c] for c in columns)) for r in silver]
+    firms = {}
+    for r in rows:
+        firms.setdefault((r[1],) if r[1] else r[2:4], []).append(r)
+    merged = []
+    for found in firms.values():
+        newest = min(found, key=lambda r: (r[6] is None, -r[6].timestamp() if r[6] else 0, r[0] is None, r[0] or 0))
+        merged.append((min((r[0] for r in found if r[0]), default=None), *newest[1:]))
+    return merged
+
+
+def test_daily_refresh_merges_new_pages_into_the_master(spark):
+    root, run = data_root(ROOT_SCALE), fresh_path(spark, "test_daily")
+    got = pipeline.daily_refresh(spark, root, run_root=run)
+    rows = spark_rows(got)
+    master_ids = {c["company_id"]: c for c in M.rows(root, "companies")}
+    silver = pq.read_table(f"{run}/silver/companies").to_pylist()
+    expected = Counter(tuple(_norm(x) for x in r) for r in _merged_master(M.rows(root, "companies"), silver))
+    assert Counter((r[0] if r[0] in master_ids else None, *r[1:7]) for r in rows) == expected
+    scores = {r[0]: r[5] for r in spark_rows(intent.intent_mart(spark, root))}
+    assert all(r[7] == scores.get(r[0], 0.0) for r in rows)
+    assert len({r[0] for r in rows}) == len(rows)
+
+    # Some firms are known from stored pages only.
+    def numbers(records):
+        digits = [(r["company_name"], M._fold_digits(r["corporate_number"] or ""), r["employee_count"]) for r in records]
+        return {d[1] for d in digits if d[1] and M.publishable(*d)}
+
+    only_on_pages = numbers(crawl.profile_extract(spark, root).collect()) - numbers(M.bronze(root)) - numbers(master_ids.values())
+    assert only_on_pages and only_on_pages <= {r[1] for r in rows}
+
+    stages = {r["stage"]: r["rows"] for r in spark.read.parquet(f"{run}/stages").collect()}
+    assert stages["landing"] == crawl.profile_extract(spark, root).count()
+    assert stages["silver/companies"] == len(silver)
+    assert stages["gold/companies"] == stages["gold/intent_scores"] == len(rows)
+    again = pipeline.daily_refresh(spark, root)
+    assert Counter(spark_rows(again)) == Counter(rows)
+
+
+def test_daily_refresh_publishes_nothing_below_the_threshold(spark):
     from kigyo.operators.quality import QualityGateBreached
 
-    root = data_root(ROOT_SCALE)
-    report = {r["stage"]: r for r in pipeline.daily_refresh(spark, root, gate_threshold=1.01).collect()}
-    assert report["gate"]["status"] == "breached"
-    assert all(report[s]["status"] == "skipped" and report[s]["path"] is None for s in pipeline.DOWNSTREAM_STAGES)
+    run = fresh_path(spark, "test_daily")
     with pytest.raises(QualityGateBreached):
-        pipeline.daily_refresh(spark, root, gate_threshold=1.01, raise_on_breach=True)
-    ok = {r["stage"]: r for r in pipeline.daily_refresh(spark, root, gate_threshold=0.5).collect()}
-    assert ok["gate"]["status"] == "passed"
-    assert ok["intent_scores"]["rows"] == read_table(spark, root, "companies").select("company_id").distinct().count()
-    assert ok["gold_companies"]["rows"] == master.resolve_entities(spark, root).count()
+        pipeline.daily_refresh(spark, data_root(ROOT_SCALE), threshold=1.01, run_root=run)
+    stages = {r["stage"] for r in spark.read.parquet(f"{run}/stages").collect()}
+    assert stages == {"landing", "silver/quarantine", "silver/companies"}
+    assert not os.path.exists(f"{run}/gold")
 
 
 def test_plans_stay_native_and_pushed(spark):

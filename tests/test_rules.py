@@ -65,10 +65,33 @@ def test_pass_rate_and_gate(spark):
 
 
 def test_language_profile_counts_scripts(spark):
-    # Made-up texts for the test: three Japanese characters to one Latin letter, Latin only, digits only.
-    df = spark.createDataFrame([("みかんz",), ("orange",), ("2024",)], "t string")
-    got = [tuple(r[0]) for r in df.select(lang.language_profile(F.col("t"))).collect()]
-    assert got == [(4, 0.75, True, False, "japanese"), (6, 0.0, False, False, "latin"), (4, 0.0, False, False, "unknown")]
+    # Made-up texts for the test, with their length, Japanese share, two flags and main script.
+    expected = {
+        "みかんz": (4, 0.75, True, False, "japanese"),
+        "柿 to pear": (9, 0.143, True, False, "japanese"),
+        "ＯＫ・ー": (4, 1.0, True, False, "japanese"),
+        "orange": (6, 0.0, False, False, "latin"),
+        "purée ºª": (8, 0.0, False, False, "latin"),
+        "Ωμέγα": (5, 0.0, False, False, "unknown"),
+        "2024 🍊": (6, 0.0, False, False, "unknown"),
+        " ": (1, 0.0, False, False, "unknown"),
+        "": (0, 0.0, False, False, "empty"),
+        None: (0, 0.0, False, False, "empty"),
+    }
+    assert [tuple(r) for r in col_values(spark, list(expected), lang.language_profile)] == list(expected.values())
+
+
+def test_only_undamaged_text_in_a_known_script_is_shown(spark):
+    shown = ["みかん", "orange", "みかん 2024"]
+    hidden = ["2024", " ", "", "みかん\ufffd", "¤¤¤ orange"]
+    assert col_values(spark, shown + hidden, lang.display_safe) == [True] * len(shown) + [False] * len(hidden)
+
+
+def test_language_errors_come_in_order(spark):
+    damaged = "mojibake / encoding corruption suspected"
+    texts = {None: ["empty content"], "": ["empty content"], "みかん\ufffd": [damaged],
+             "¤¤¤": [damaged, "no Japanese characters found (primary=unknown)"], " ": ["no Japanese characters found (primary=unknown)"]}
+    assert col_values(spark, list(texts), lang.language_gate) == list(texts.values())
 
 
 def test_language_gate_can_accept_latin_text(spark):

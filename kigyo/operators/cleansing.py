@@ -20,15 +20,13 @@ SILVER_COLUMNS = [
 ROUTES = ("review", "drop", "fix_encoding", "recrawl", "publish")
 
 
-def quarantine_routing(bronze: DataFrame) -> DataFrame:
-    """Route each good landed record; the first applying rule wins.
+def with_route(records: DataFrame) -> DataFrame:
+    """Add each record's validation ``errors`` and its ``route``; the first applying rule wins.
 
-    review: the raw name, number or headcount fails validation; drop: no
+    review: the name, number or headcount fails validation; drop: no
     description; fix_encoding: the description is mojibake; recrawl: it has no
     Japanese character; publish: everything else.
     """
-    rows = good_records(bronze)
-    errors = validation_errors(F.col("company_name"), F.col("corporate_number"), employees=F.col("employee_count"))
     desc = F.col("business_description")
     route = (
         F.when(F.size(F.col("errors")) > 0, F.lit("review"))
@@ -37,10 +35,42 @@ def quarantine_routing(bronze: DataFrame) -> DataFrame:
         .when(japanese_count(desc) == 0, F.lit("recrawl"))
         .otherwise(F.lit("publish"))
     )
-    return rows.select(
-        "path", "line_no", "crawl_url", "company_name", "corporate_number", "business_description", "employee_count",
-        errors.alias("errors"),
-    ).select("path", "line_no", "crawl_url", "company_name", "corporate_number", route.alias("route"), "errors")
+    errors = validation_errors(F.col("company_name"), F.col("corporate_number"), employees=F.col("employee_count"))
+    return records.withColumn("errors", errors).withColumn("route", route)
+
+
+def quarantine_routing(bronze: DataFrame) -> DataFrame:
+    """Route each good landed record, as it was crawled."""
+    return with_route(good_records(bronze)).select(
+        "path", "line_no", "crawl_url", "company_name", "corporate_number", "route", "errors"
+    )
+
+
+def repair_records(records: DataFrame) -> DataFrame:
+    """Repair what can be told from a record itself, once.
+
+    A corporate number keeps its digits only, unless it has none.  A mojibake
+    description whose characters are the bytes of a valid UTF-8 text becomes
+    that text; any other stays as it is.
+    """
+    number, desc = F.col("corporate_number"), F.col("business_description")
+    digits = normalize_crawl_number(number)
+    one_byte_each = F.when(desc.rlike("^[\\x{0}-\\x{FF}]+$") & mojibake_flag(desc), desc)
+    reread = F.try_validate_utf8(F.encode(one_byte_each, "ISO-8859-1").cast("string"))
+    return records.withColumn("corporate_number", F.when(digits != "", digits).otherwise(number)).withColumn(
+        "business_description", F.coalesce(reread, desc)
+    )
+
+
+def reprocess_quarantine(bronze: DataFrame) -> DataFrame:
+    """Repair each quarantined record (route review, fix_encoding or recrawl) and route it again.
+
+    Returns the record with its repaired values, ``old_route``, ``new_route``
+    and the ``errors`` that remain.  Rows landed twice count once.
+    """
+    quarantined = with_route(good_records(bronze)).filter(F.col("route").isin("review", "fix_encoding", "recrawl"))
+    once = quarantined.dropDuplicates(["path", "line_no"]).withColumnRenamed("route", "old_route")
+    return with_route(repair_records(once)).withColumnRenamed("route", "new_route")
 
 
 def normalize_crawl_number(c):

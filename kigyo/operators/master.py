@@ -150,3 +150,26 @@ def company_upsert(companies: DataFrame, changes: DataFrame, now: str | _dt.date
         else:
             out.append(F.when(has_master, F.col(f"m.{c}")).alias(c))
     return joined.select(*out)
+
+
+def company_history(companies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each company: the feed's columns, the time span in which they held, and their source.
+
+    Of several records of a company at one instant one counts: the master's,
+    else the one with the largest ``change_id``.  A record equal to the one
+    before it starts no new version.
+    """
+    master = companies.select("company_id", F.col("updated_at").alias("valid_from"), F.lit("master").alias("source"), *FEED_COLUMNS)
+    feed = changes.select("company_id", F.col("changed_at").alias("valid_from"), "change_id", "source", *FEED_COLUMNS)
+    records = master.unionByName(feed, allowMissingColumns=True)
+    preferred = F.struct(F.col("change_id").isNull(), "change_id", "source", *FEED_COLUMNS)
+    one = records.groupBy("company_id", "valid_from").agg(F.max(preferred).alias("record"))
+    in_time = Window.partitionBy("company_id").orderBy("valid_from")
+    values = F.struct(*[f"record.{c}" for c in FEED_COLUMNS])
+    starts = one.withColumn("_same", values.eqNullSafe(F.lag(values).over(in_time))).filter(~F.col("_same"))
+    return starts.select(
+        "company_id", F.row_number().over(in_time).alias("version"), "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+        F.lead(F.lit(True)).over(in_time).isNull().alias("is_current"), "record.source",
+        *[f"record.{c}" for c in FEED_COLUMNS],
+    )

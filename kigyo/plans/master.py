@@ -148,6 +148,11 @@ def company_upsert(
     return spark.read.schema(COMPANIES).parquet(target)
 
 
+def company_history(spark: SparkSession, root: str) -> DataFrame:
+    """Audit trail of the company master: each version with its time span and source."""
+    return ops.company_history(_companies(spark, root), read_table(spark, root, "company_changes"))
+
+
 def optout_filter(spark: SparkSession, root: str) -> DataFrame:
     return cops.optout_filter(read_table(spark, root, "contacts"), read_table(spark, root, "optouts"))
 
@@ -440,3 +445,20 @@ WHERE (c.salesforce_account_id IS NOT NULL OR c.hubspot_company_id IS NOT NULL)
 
 
 CRM_ATTRIBUTE_EXPORT_SQL = _crm_export_sql()
+
+_FEED = ", ".join(ops.FEED_COLUMNS)
+
+COMPANY_HISTORY_SQL = f"""
+WITH records AS (
+  SELECT company_id, updated_at AS valid_from, 'master' AS source, 9223372036854775807 AS change_id, {_FEED} FROM companies
+  UNION ALL SELECT company_id, changed_at, source, change_id, {_FEED} FROM company_changes
+), one AS (
+  SELECT *, row({_FEED})::VARCHAR AS held FROM records
+  QUALIFY row_number() OVER (PARTITION BY company_id, valid_from ORDER BY change_id DESC) = 1
+), starts AS (
+  SELECT * FROM one QUALIFY held IS DISTINCT FROM lag(held) OVER (PARTITION BY company_id ORDER BY valid_from)
+)
+SELECT company_id, (row_number() OVER w)::INTEGER AS version, valid_from, lead(valid_from) OVER w AS valid_to,
+       lead(valid_from) OVER w IS NULL AS is_current, source, {_FEED}
+FROM starts WINDOW w AS (PARTITION BY company_id ORDER BY valid_from)
+"""

@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kigyo.operators import matching as ops
-from kigyo.session import fresh_path
+from kigyo.operators import requests
+from kigyo.operators.cleansing import with_route
+from kigyo.plans.crawl import DEFAULT_FRONTIER_SEEDS
+from kigyo.session import cut_lineage, fresh_path
+from kigyo.sources import bronze, pages
 from kigyo.sources.tables import read_table
 
 DEFAULT_SEARCHES = ("スタフィーナ", "ロジテラ物流", "メディクル")
@@ -56,3 +60,16 @@ def lead_matching(spark: SparkSession, root: str, target: str | None = None) ->
     target = target or fresh_path(spark, "lead_matching")
     res = run_lead_matching(spark, read_table(spark, root, "leads"), read_table(spark, root, "companies"), target)
     return res.matches
+
+
+def crawl_requests(spark: SparkSession, root: str, target: str | None = None, seeds: str = DEFAULT_FRONTIER_SEEDS) -> DataFrame:
+    """Pages to crawl next: for unmatched leads, for records in the wrong language, and along followed links.
+
+    Unmatched leads without a website are written to ``manual_search`` under ``target``.
+    """
+    target = target or fresh_path(spark, "crawl_requests")
+    unmatched = run_lead_matching(spark, read_table(spark, root, "leads"), read_table(spark, root, "companies"), target).crawl_requests
+    unmatched.filter(requests.page_url(F.col("website_url")).isNull()).write.mode("overwrite").parquet(target + "/manual_search")
+    stored = read_table(spark, root, "profile_pages")
+    routed = with_route(bronze.good_records(bronze.parse_crawl_lines(read_table(spark, root, "crawl_lines"))))
+    return cut_lineage(requests.crawl_requests(unmatched, routed, pages.crawl_frontier(stored, seeds), stored))

@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 #: Documents whose n-grams are marked at once for document frequencies.
 ROWS = 256
 STEP = 2_000_000
+#: Parts in which the ids of each language are ranked first.
+RANKED_PARTS = 256
 
 
 @lru_cache
@@ -148,9 +150,14 @@ def fit_languages(
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label"))
     frequencies = _document_frequencies(docs)
     inverse = np.log((1 + frequencies.max(initial=0)) / (1 + frequencies)) + 1
-    first = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    # Ids are ranked in parts before each label's are ranked together, as one label can have most of the rows.
+    order = [F.xxhash64("id"), "id"]
+    part, first = Window.partitionBy("label", "part").orderBy(*order), Window.partitionBy("label").orderBy(*order)
     labelled = docs.filter(F.col("label").isNotNull() & F.col("text").isNotNull() & F.col("id").isNotNull())
-    chosen = labelled.select("id", "label").withColumn("place", F.row_number().over(first)).filter(F.col("place") <= per_language)
+    chosen = labelled.select("id", "label", F.pmod(F.hash("id"), F.lit(RANKED_PARTS)).alias("part"))
+    for window in (part, first):
+        chosen = chosen.withColumn("place", F.row_number().over(window)).filter(F.col("place") <= per_language)
+    chosen = chosen.drop("part")
     sample = labelled.drop("label").join(F.broadcast(chosen), "id").dropDuplicates(["id"])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,13 +70,14 @@ def embedding_neighbors(vectors: DataFrame, k: int = 10, block_size: int = 1024)
         take = min(k, len(cids))
         out_q, out_c, out_s = [], [], []
         for i in range(len(qids)):
-            row = sims[i]
-            order = np.lexsort((cids, -row))[:take]
-            for j in order:
-                if np.isfinite(row[j]):
-                    out_q.append(qids[i])
-                    out_c.append(cids[j])
-                    out_s.append(float(row[j]))
+            # The matrix product can round equal vectors differently, so the best are scored again in one fixed order.
+            least = np.partition(sims[i], -take)[-take]
+            near = np.flatnonzero((sims[i] >= least - 1e-9) & np.isfinite(sims[i]))
+            exact = (cm[near] * qm[i]).sum(axis=1) / (cn[near] * qn[i])
+            best = np.lexsort((cids[near], -exact))[:take]
+            out_q += [qids[i]] * len(best)
+            out_c += cids[near][best].tolist()
+            out_s += exact[best].tolist()
         return pd.DataFrame({"query_id": out_q, "neighbor_id": out_c, "similarity": out_s})
 
     partial = queries.groupBy("dim", "qb", "cb").cogroup(cands.groupBy("c_dim", "qb", "cb")).applyInPandas(score, _PARTIAL)

@@ -98,18 +98,3 @@ def ship_package(spark: SparkSession, zip_dir: str) -> str:
                     zf.write(full, os.path.relpath(full, base))
     spark.sparkContext.addPyFile(path)
     return path
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than cores before expensive per-row work.
-
-    Large inputs already arrive in many file splits and are returned as they
-    are (no shuffle); a small table stored as one file would otherwise parse on
-    a single core.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

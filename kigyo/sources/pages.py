@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from kigyo.functions.text import joined_digits_to_long, py_strip, sha256_hex
-from kigyo.session import cut_lineage, spread
+from kigyo.session import cut_lineage
 from kigyo.sources.html_profile import ProfileSelectors, parse_profile
 
 PROFILE_SOURCE = "corporate_profile"
@@ -57,7 +57,7 @@ def parse_pages(pages: DataFrame, selectors: ProfileSelectors = ProfileSelectors
                 out[key] = [p[key] for p in parsed]
             yield out[[f.name for f in _PARSED.fields]]
 
-    ok = spread(pages.filter(F.col("status") == 200)).select(
+    ok = pages.filter(F.col("status") == 200).select(
         "page_id", "url", "fetched_at",
         sha256_hex(F.col("html")).alias("content_hash"),
         F.octet_length(F.col("html")).cast("long").alias("raw_html_length"),
@@ -143,7 +143,7 @@ def link_edges(pages: DataFrame, selectors: ProfileSelectors = ProfileSelectors(
     ).distinct()
 
 
-def crawl_depth(pages: DataFrame, seeds: list[str], selectors: ProfileSelectors = ProfileSelectors(), max_depth: int | None = None) -> DataFrame:
+def crawl_depth(pages: DataFrame, seeds: list[str], selectors: ProfileSelectors = ProfileSelectors()) -> DataFrame:
     """Least link distance from any seed to every reachable URL (seeds have 0).
 
     Breadth-first search as iterated joins: each round joins the current
@@ -159,7 +159,7 @@ def crawl_depth(pages: DataFrame, seeds: list[str], selectors: ProfileSelectors
     reached = cut_lineage(seed_df.withColumn("depth", F.lit(0)))
     frontier = reached.select("url")
     depth = 0
-    while max_depth is None or depth < max_depth:
+    while True:
         depth += 1
         nxt = (
             frontier.join(edges, frontier["url"] == edges["src"])

@@ -36,7 +36,7 @@ def test_delta_job_rerun_appends_nothing(spark):
     assert second.appended.count() == 0
     stored = spark.read.parquet(target)
     assert stored.count() == n and stored.select("activity_id").distinct().count() == n
-    counts = {r["activity_type"]: r["count"] for r in first.counts.collect()}
+    counts = {r["activity_type"]: r["count"] for r in spark.read.parquet(first.report).collect()}
     assert sum(counts.values()) == n
 
 

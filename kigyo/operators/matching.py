@@ -150,14 +150,27 @@ def first_delivery(leads: DataFrame) -> DataFrame:
     return leads.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def match_leads(leads: DataFrame, companies: DataFrame, threshold: float = LEAD_FUZZY_THRESHOLD) -> DataFrame:
+def distinct_company_names(companies: DataFrame) -> DataFrame:
+    """Each normalized company name once, with its trigram set and smallest company_id; stored, so names are normalized once."""
+    named = with_trigrams(companies.select("company_id", "company_name")).filter(F.col("grams").isNotNull())
+    return cut_lineage(
+        named.groupBy("norm_name").agg(
+            F.first("grams").alias("grams"), F.first("gsize").alias("gsize"), F.min("company_id").alias("cand_id")
+        )
+    )
+
+
+def match_leads(
+    leads: DataFrame, companies: DataFrame, threshold: float = LEAD_FUZZY_THRESHOLD, names: DataFrame | None = None
+) -> DataFrame:
     """Match each (already de-duplicated) lead: by number, else fuzzy name, else none.
 
     Number matches are an equi-join against the smallest company_id per
     number.  Fuzzy candidates come from the prefix-filtered similarity join
     between lead names and distinct company names (each carrying its smallest
     company_id); the best per lead is a top-1 window.  Attributes are joined
-    from the master once, for the chosen company.
+    from the master once, for the chosen company.  Callers that match many
+    batches pass ``names``, the result of ``distinct_company_names``.
     """
     lead_cols = leads.select("lead_id", "company_name", "corporate_number")
     by_number = companies.filter(F.col("corporate_number").isNotNull()).groupBy("corporate_number").agg(
@@ -169,17 +182,12 @@ def match_leads(leads: DataFrame, companies: DataFrame, threshold: float = LEAD_
     numbered = cut_lineage(numbered.select("lead_id", "company_name", "num_company_id"))
 
     unmatched = numbered.filter(F.col("num_company_id").isNull())
-    # Both trigram tables feed several joins; materializing them keeps the
-    # Python normalization to one pass over leads and one over companies.
+    # The trigram table feeds several joins; materializing it keeps the
+    # Python normalization to one pass over the leads.
     lead_sets = cut_lineage(with_trigrams(unmatched.select("lead_id", "company_name")))
-    comp = with_trigrams(companies.select("company_id", "company_name")).filter(F.col("grams").isNotNull())
-    comp_nodes = cut_lineage(
-        comp.groupBy("norm_name").agg(
-            F.first("grams").alias("grams"), F.first("gsize").alias("gsize"), F.min("company_id").alias("cand_id")
-        )
-    )
-    pairs = similar_pairs(lead_sets, comp_nodes, "lead_id", "norm_name", threshold)
-    pairs = pairs.join(comp_nodes.select("norm_name", "cand_id"), "norm_name")
+    names = distinct_company_names(companies) if names is None else names
+    pairs = similar_pairs(lead_sets, names, "lead_id", "norm_name", threshold)
+    pairs = pairs.join(names.select("norm_name", "cand_id"), "norm_name")
     w = Window.partitionBy("lead_id").orderBy(F.col("similarity").desc(), F.col("cand_id").asc())
     best = pairs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(
         "lead_id", F.col("cand_id").alias("fuzzy_company_id"), F.col("similarity").alias("fuzzy_similarity")

@@ -8,7 +8,8 @@ Threshold joins use prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006):
 order all tokens by ascending frequency; if J(A, B) >= t then the first
 |A| - ceil(t|A|) + 1 tokens of A and the matching prefix of B share a token.
 Only prefix tokens are joined, so common trigrams never produce candidates on
-their own; every candidate is then verified exactly.  Identical names are
+their own, and sets whose sizes rule the threshold out are not paired; every
+candidate is then verified exactly.  Identical names are
 collapsed to one node before joining, so a name repeated by many records
 produces one candidate, not all pairs of records.
 """
@@ -58,12 +59,12 @@ def _token_frequencies(nodes: list[DataFrame], block: list[str]) -> DataFrame:
 
 
 def _prefix_tokens(nodes: DataFrame, freqs: DataFrame, key: str, block: list[str], threshold: float) -> DataFrame:
-    """(key, block..., tok) for the rarest |A| - ceil(t|A|) + 1 tokens of each set."""
+    """(key, block..., gsize, tok) for the rarest |A| - ceil(t|A|) + 1 tokens of each set."""
     ex = nodes.select(key, *block, "gsize", F.explode("grams").alias("tok")).join(freqs, [*block, "tok"])
     ranked = ex.groupBy(key, *block, "gsize").agg(F.array_sort(F.collect_list(F.struct("freq", "tok"))).alias("r"))
     plen = F.col("gsize") - F.ceil(F.col("gsize") * F.lit(threshold) - F.lit(_EPS)) + F.lit(1)
-    return ranked.select(key, *block, F.explode(F.slice("r", F.lit(1), plen.cast("int"))).alias("e")).select(
-        key, *block, F.col("e.tok").alias("tok")
+    return ranked.select(key, *block, "gsize", F.explode(F.slice("r", F.lit(1), plen.cast("int"))).alias("e")).select(
+        key, *block, "gsize", F.col("e.tok").alias("tok")
     )
 
 
@@ -91,17 +92,16 @@ def similar_pairs(
     rp = lp if self_join else _prefix_tokens(rnodes, freqs, right_key, block, threshold)
     if self_join:
         rp = rp.withColumnRenamed(left_key, right_key)
-    cand = lp.join(rp, [*block, "tok"]).select(left_key, right_key, *block).distinct()
+    sizes = F.least("gsize", "_other") >= F.greatest("gsize", "_other") * F.lit(threshold) - F.lit(_EPS)
+    cand = lp.join(rp.withColumnRenamed("gsize", "_other"), [*block, "tok"]).filter(sizes)
     if self_join:
         cand = cand.filter(F.col(left_key) < F.col(right_key))
-    la = lnodes.select(left_key, *block, F.col("grams").alias("_ga"), F.col("gsize").alias("_la"))
+    cand = cand.select(left_key, right_key, *block).distinct()
+    la = lnodes.select(left_key, *block, F.col("grams").alias("_ga"))
     if not self_join:
-        rb = rnodes.select(right_key, *block, F.col("grams").alias("_gb"), F.col("gsize").alias("_lb"))
+        rb = rnodes.select(right_key, *block, F.col("grams").alias("_gb"))
     else:
-        rb = la.select(
-            F.col(left_key).alias(right_key), *block, F.col("_ga").alias("_gb"), F.col("_la").alias("_lb")
-        )
+        rb = la.select(F.col(left_key).alias(right_key), *block, F.col("_ga").alias("_gb"))
     v = cand.join(la, [left_key, *block]).join(rb, [right_key, *block])
-    v = v.filter((F.col("_lb") >= F.col("_la") * F.lit(threshold) - F.lit(_EPS)) & (F.col("_la") >= F.col("_lb") * F.lit(threshold) - F.lit(_EPS)))
     v = v.withColumn("similarity", jaccard(F.col("_ga"), F.col("_gb")))
     return v.filter(F.col("similarity") >= F.lit(threshold)).select(left_key, right_key, *block, "similarity")

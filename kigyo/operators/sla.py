@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kigyo.functions.validation import validation_errors
@@ -42,14 +42,9 @@ def sla_report(companies: DataFrame, activities: DataFrame, leads: DataFrame, ac
         (F.count_if(complete) / F.greatest(F.count(F.lit(1)), F.lit(1))).alias("value")
     ).select(F.lit("master_completeness").alias("metric"), "value")
     keys = resolution_keys(F.col("corporate_number"), F.col("company_name"), F.col("prefecture_code"))
-    w = Window.partitionBy(*keys).orderBy(F.col("updated_at").desc_nulls_last(), F.col("company_id"))
-    ranked = companies.select("corporate_number", "company_name", "prefecture_code", "updated_at", "company_id").withColumn(
-        "_rn", F.row_number().over(w)
-    )
-    duplicates = ranked.agg(
-        F.when(F.count(F.lit(1)) == 0, F.lit(0.0))
-        .otherwise(F.count_if(F.col("_rn") > 1) / F.count(F.lit(1)))
-        .alias("value")
+    groups = companies.groupBy(*(key.alias(f"_key{i}") for i, key in enumerate(keys))).agg(F.count(F.lit(1)).alias("n"))
+    duplicates = groups.agg(
+        F.coalesce((F.sum("n") - F.count(F.lit(1))) / F.sum("n"), F.lit(0.0)).alias("value")
     ).select(F.lit("duplicate_rate").alias("metric"), "value")
     matches = lead_matching(leads, companies).agg(
         (F.count_if(F.col("match_type") != "none") / F.greatest(F.count(F.lit(1)), F.lit(1))).alias("value")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from kigyo.functions.text import joined_digits_to_long, py_strip, sha256_hex
-from kigyo.session import cut_lineage
+from kigyo.session import cut_lineage, fresh_path
 from kigyo.sources.html_profile import ProfileSelectors, parse_profile
 
 PROFILE_SOURCE = "corporate_profile"
@@ -148,28 +148,21 @@ def crawl_depth(pages: DataFrame, seeds: list[str], selectors: ProfileSelectors
 
     Breadth-first search as iterated joins: each round joins the current
     frontier with the edge table and removes URLs already reached.  The edge
-    table is materialized once (it comes from parsing HTML) and the reached set
-    is checkpointed each round so the plan does not grow with the depth.
+    table is materialized once (it comes from parsing HTML).  Each round stores
+    only the URLs that it found, in a folder of one table, so the plan does not
+    grow with the depth and no URL is written twice.
     """
     spark = pages.sparkSession
     edges = cut_lineage(link_edges(pages, selectors))
     seed_df = spark.createDataFrame([(u,) for u in seeds], "url string").select(
         without_query_or_fragment(F.col("url")).alias("url")
     ).distinct()
-    reached = cut_lineage(seed_df.withColumn("depth", F.lit(0)))
-    frontier = reached.select("url")
-    depth = 0
+    table, found, depth = fresh_path(spark, "crawl_depth"), seed_df, 0
     while True:
-        depth += 1
-        nxt = (
-            frontier.join(edges, frontier["url"] == edges["src"])
-            .select(F.col("dst").alias("url"))
-            .distinct()
-            .join(reached.select("url"), "url", "left_anti")
-            .withColumn("depth", F.lit(depth))
-        )
-        reached = cut_lineage(reached.unionByName(nxt))
-        frontier = reached.filter(F.col("depth") == depth).select("url")
+        found.write.parquet(f"{table}/depth={depth}")
+        reached = spark.read.schema("url string, depth int").parquet(table)
+        frontier = reached.filter(F.col("depth") == depth).select(F.col("url").alias("src"))
         if frontier.isEmpty():
-            break
-    return reached.select("url", F.col("depth").cast("int").alias("depth"))
+            return reached.select("url", "depth")
+        found = edges.join(frontier, "src").select(F.col("dst").alias("url")).distinct().join(reached, "url", "left_anti")
+        depth += 1

@@ -30,8 +30,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take out passages of 400 bytes or more that occur more than once; a document can end up empty."""
-    cut = remove_repeated_passages(docs, length=400).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Take out passages of over 50 words, or of 250 bytes or more, that occur more than once; a document can end up empty.
+
+    Nearly all passages of 51 words take 250 bytes, so few have to be looked up by their words.
+    """
+    cut = remove_repeated_passages(docs, length=250, words=51).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
 
 

@@ -17,6 +17,9 @@ needs one position in about a hundred bytes.
 
 Every step groups 64-bit names, so a passage in a third of all documents is
 counted before the shuffle and never gathered in one task.
+
+Passages can also be measured in words.  Those that reach ``length`` bytes are
+found as above; the others, few if ``length`` is well chosen, are each named.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kigyo.llm.rolling import RollingHash
-from kigyo.llm.text import flat_bytes, slices
+from kigyo.llm.text import flat_bytes, slices, word_places
 from kigyo.session import cut_lineage
 
 #: Bytes hashed in one step.
@@ -173,7 +176,39 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return wide.unionByName(blocks).unionByName(single.select(*place)).select("key", "key2", "start", "stop")
 
 
-def _cut(length: int):
+def _short_passages(words: int, length: int):
+    """Every passage of so many whole words that takes less than ``length`` bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text", STEP):
+                data, starts = flat_bytes(piece.column("text"))
+                _, place, offsets = word_places(data, starts)
+                start, stop = place[: len(place) - words + 1], (place + np.diff(offsets))[words - 1 :]
+                row = np.searchsorted(starts, start, "right") - 1
+                short = (stop - start < length) & (stop <= starts[row + 1])
+                start, stop, row = start[short], stop[short], row[short]
+                keys = [piece.column(x).to_numpy(zero_copy_only=False) for x in ("key", "key2")]
+                bounds = np.searchsorted(start, np.arange(0, len(data) + STEP, STEP))
+                for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                    if a < b:
+                        at, mine = i * STEP, row[a:b]
+                        name = RollingHash(data[at : at + STEP + length]).of(start[a:b] - at, stop[a:b] - at)
+                        columns = [keys[0][mine], keys[1][mine], start[a:b] - starts[mine], stop[a:b] - starts[mine], name.view(np.int64)]
+                        yield pa.record_batch([pa.array(x) for x in columns], ["key", "key2", "start", "stop", "name"])
+
+    return run
+
+
+def repeated_short_passages(texts: DataFrame, words: int, length: int) -> DataFrame:
+    """Where repeated passages of ``words`` words and less than ``length`` bytes start and stop, by document keys."""
+    shape = "key long, key2 int, start long, stop long, name long"
+    passages = cut_lineage(texts.mapInArrow(_short_passages(words, length), shape))
+    twice = passages.groupBy("name").count().filter("count > 1")
+    return passages.join(twice, "name", "left_semi").select("key", "key2", "start", "stop")
+
+
+def _cut():
     """Column function that takes the spans out of a text and reports what is left."""
 
     @F.pandas_udf("text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
@@ -185,7 +220,7 @@ def _cut(length: int):
             kept = data
             if found is not None and len(found):
                 found = np.sort(np.asarray(found, np.int64))
-                start, stop = found >> 32, (found & 0xFFFFFFFF) + length - 1
+                start, stop = found >> 32, found & 0xFFFFFFFF
                 reach = np.maximum.accumulate(stop)
                 new = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]])
                 start, stop = start[new], reach[np.r_[new[1:] - 1, len(reach) - 1]]
@@ -199,7 +234,8 @@ def _cut(length: int):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", report: str = "passages"
+    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", report: str = "passages",
+    words: int | None = None,
 ) -> DataFrame:
     """``docs`` with every repeated string of ``length`` bytes taken out of its texts, and a struct ``report``.
 
@@ -207,7 +243,8 @@ def remove_repeated_passages(
     never cross documents.  The report has ``n_bytes`` (of the input),
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256`` (of
     the remaining bytes).  Where a cut splits a character, its other bytes do
-    not appear in the new text, but count as kept.
+    not appear in the new text, but count as kept.  With ``words``, repeated
+    passages of so many whole words go as well, however few bytes they take.
 
     A null text stays null and counts as empty.  Rows that repeat an id, or a
     whole row, are documents of their own.  All other columns pass unchanged,
@@ -217,11 +254,14 @@ def remove_repeated_passages(
     plain = docs.toDF(*(f"c{i}" for i in range(len(names))))
     id_at, text_at = f"c{names.index(id_column)}", f"c{names.index(text_column)}"
     plain = _keyed(plain, id_at, text_at)
-    spans = repeated_spans(plain.select("key", "key2", F.col(text_at).alias("text")), length)
+    texts = plain.select("key", "key2", F.col(text_at).alias("text"))
+    spans = repeated_spans(texts, length).withColumn("stop", F.col("stop") + (length - 1))
+    if words:
+        spans = spans.unionByName(repeated_short_passages(texts, words, length))
     packed = F.shiftleft("start", 32).bitwiseOR(F.col("stop"))
     by_document = spans.groupBy("key", "key2").agg(F.collect_set(packed).alias("spans"))
     result = plain.join(by_document.hint("shuffle_hash"), ["key", "key2"], "left").withColumn(
-        "cut", _cut(length)(text_at, "spans")
+        "cut", _cut()(text_at, "spans")
     )
     columns = [F.col("cut.text") if f"c{i}" == text_at else F.col(f"c{i}") for i in range(len(names))]
     fields = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]

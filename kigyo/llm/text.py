@@ -49,16 +49,22 @@ _ASCII_LOWER[65:91] += 32
 _WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-def word_column(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of ``byte_words`` for a whole column end to end, and where each row's words start (with the total last)."""
-    data, starts = flat_bytes(texts)
+def word_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the output of ``flat_bytes``: which bytes are in words, where each word begins, and the word bytes up to there (with the total last)."""
     inside = ~_WHITE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = starts[:-1][starts[:-1] < len(data)]
     begins[heads] = inside[heads]
     place = np.flatnonzero(begins)
+    so_far = np.cumsum(inside, dtype=np.int64)
+    return inside, place, np.r_[so_far[place] - 1, so_far[-1:]] if len(data) else np.zeros(1, np.int64)
+
+
+def word_column(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of ``byte_words`` for a whole column end to end, and where each row's words start (with the total last)."""
+    data, starts = flat_bytes(texts)
+    inside, place, offsets = word_places(data, starts)
     letters = _ASCII_LOWER[data[inside]]
-    offsets = np.r_[(np.cumsum(inside, dtype=np.int64)[place] - 1), len(letters)]
     words = pa.Array.from_buffers(pa.large_binary(), len(place), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
     return words, np.searchsorted(place, starts)

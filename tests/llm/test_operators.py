@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kigyo.llm import byte_bpe, packed_integers
 from kigyo.llm.language_id import fit_languages, predicted_language
 from kigyo.llm.language_model import score_documents
@@ -103,6 +104,16 @@ def test_passages_are_judged_on_the_input(docs, texts):
         assert tuple(row.passages) == (len(data), len(gone), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_repeated_passages_of_over_50_words_are_cut(spark):
+    ordinary = " ".join(f"w{i:04}" for i in range(51))  # made-up passages of 305, 101 and 99 bytes
+    letters = [" ".join(random.Random(seed).choice("abcdefghij") for _ in range(n)) for seed, n in ((1, 51), (2, 50))]
+    rows = [(i, f"{i} {passage} {i}") for i, passage in enumerate(p for p in (ordinary, *letters) for _ in range(2))]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert [left[i].replace(" ", "") for i in range(4)] == ["00", "11", "22", "33"]
+    assert [left[i] for i in (4, 5)] == [text for _, text in rows[4:]]
+
+
 def test_languages_of_held_out_texts(docs, texts):
     model = fit_languages(docs.filter("doc_id % 4 != 2"))
     rows = docs.select("doc_id", "lang", predicted_language(model, F.col("text")).alias("found")).collect()

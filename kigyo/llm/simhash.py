@@ -218,11 +218,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one row for each near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat that id, the one with the smallest text stays.  Rows
+    Of rows of the group that repeat that id, the one with the smallest text
+    stays; rows of different groups stay even if they share an id.  Rows
     without an id cannot be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_column, text_column)
-    first = groups.filter(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    place = F.row_number().over(Window.partitionBy(id_column).orderBy(text_column))
-    kept = docs.join(first, id_column, "left_semi").withColumn("_place_in_id", place).filter("_place_in_id = 1")
+    # An id and its text name a row, and so the smallest of them names one group alone.
+    row = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    rows = docs.select(F.when(F.col(id_column).isNotNull(), row).alias("row"), F.col(text_column).alias("text"))
+    groups = near_duplicate_groups(rows, shingle_words, max_bits, "row", "text").filter("row.id = component_id.id")
+    first = groups.select(F.col("row.id").alias(id_column), F.col("row.text").alias("_text_key"), F.col("component_id.text").alias("_group"))
+    keyed = docs.withColumn("_text_key", F.xxhash64(text_column))
+    place = F.row_number().over(Window.partitionBy(id_column, "_group").orderBy(text_column))
+    kept = keyed.join(first.distinct(), [id_column, "_text_key"]).withColumn("_place", place).filter("_place = 1")
     return kept.select(*docs.columns).unionByName(docs.filter(F.col(id_column).isNull()))

@@ -196,6 +196,13 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == set(exact.values())
 
 
+def test_rows_of_different_groups_stay_though_they_share_an_id(spark):
+    one, other = "stone water heath ring and the old mill", "a wholly different text about ships at sea"  # made-up texts
+    rows = [(1, other), (1, one), (1, one.upper()), (1, one), (2, one), (3, None), (None, one), (None, one)]
+    found = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == Counter([(1, other), (1, one.upper()), (3, None), (None, one), (None, one)])
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.filter("false")
     assert near_duplicate_groups(none).count() == 0

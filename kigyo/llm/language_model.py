@@ -1,9 +1,8 @@
 """Log-likelihood of whole documents under a recurrent language model learned from the corpus.
 
-Word counts cover every training text.  The recurrent network learns from whole
-training documents, a fixed share of them in each round, so its training grows
-with the corpus: tasks train copies of the network side by side, and their mean
-begins the next round.  The network tells apart the most common words and, for
+Word counts cover every training text.  The recurrent network reads every
+training document once, a part of them in each round: tasks train copies of the
+network side by side, and their mean begins the next round.  The network tells apart the most common words and, for
 all others, classes of similar spelling; within such a class a word has its
 smoothed frequency.  Scores are therefore those of a proper model of all words.
 """
@@ -28,8 +27,8 @@ from kigyo.session import cut_lineage
 END = b"\n"
 #: Words the network tells apart; classes of spelling for the others; most common words whose counts all tasks hold.
 WORDS, SPELLINGS, COMMON = 4096, 32, 200_000
-#: Each round trains on one in so many documents; tokens that one copy of the network learns from in a round.
-ROUNDS, SHARE, COPY_TOKENS = 3, 16, 500_000
+#: Rounds of training, which share the documents out by id; tokens that one copy of the network learns from in a round.
+ROUNDS, COPY_TOKENS = 16, 500_000
 STEP, SCORED_TOKENS = 6_000_000, 2_000_000
 BLOCKS = 64
 
@@ -137,8 +136,8 @@ def _learned(texts: DataFrame, counts: DataFrame, tokens: int, rate: float) -> V
     network = RecurrentModel.initial(n[:WORDS], occurrences)
     vocabulary = Vocabulary(words, n, occurrences + sizes + 1, network)
     for turn in range(ROUNDS):
-        part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(SHARE)) == turn).select("text")
-        copies = -(-tokens // (SHARE * COPY_TOKENS))
+        part = texts.filter(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == turn).select("text")
+        copies = -(-tokens // (ROUNDS * COPY_TOKENS))
         vocabulary.network = _train(part, vocabulary, max(1, copies), rate / (1 + turn))
     return vocabulary
 
@@ -155,7 +154,7 @@ def score_documents(
     Rows that repeat are scored each.  ``training`` must not be null.  Without
     any training text all tokens are unknown.  Other columns are ignored.
     """
-    texts = docs.filter(training).select(F.col(text_column).alias("text"))
+    texts = docs.filter(training).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     counts = cut_lineage(count_words(texts))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     sent = docs.sparkSession.sparkContext.broadcast(_learned(texts, counts, totals.n, rate))

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kigyo.llm import byte_bpe, packed_integers
+from kigyo.llm import byte_bpe, language_model, packed_integers
 from kigyo.llm.language_id import fit_languages, predicted_language
 from kigyo.llm.language_model import score_documents
 from kigyo.llm.packing import pack_sequences
@@ -65,6 +65,21 @@ def test_likelihoods_count_all_training_words(docs, texts):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_network_reads_every_training_document_once(docs, texts, monkeypatch):
+    rounds = []
+
+    def read(part, vocabulary, copies, rate):
+        rounds.append([row.text for row in part.collect()])
+        return vocabulary.network
+
+    monkeypatch.setattr(language_model, "_train", read)
+    score_documents(docs, F.col("doc_id") % 7 != 2)
+    assert Counter(text or "" for part in rounds for text in part) == Counter(text for i, text in texts.items() if i % 7 != 2)
+    copies = Counter(text for text in texts.values())
+    repeated = max(copies, key=lambda text: (copies[text], len(text)))
+    assert sum(repeated in part for part in rounds) > 1
+
+
 def test_vector_searches_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=8).tolist()) for i in range(300)]

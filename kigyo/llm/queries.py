@@ -15,7 +15,9 @@ from kigyo.llm.pivot_search import top_inner_products
 from kigyo.llm.repeated_passages import remove_repeated_passages
 from kigyo.llm.simhash import near_duplicate_groups
 from kigyo.llm.text import fold
+from kigyo.llm.token_alignment import align_documents
 from kigyo.llm.token_table import read_token_table, write_token_table
+from kigyo.llm.toxicity import fit_toxicity, score_toxicity
 from kigyo.llm.url_rules import judge_urls
 from kigyo.llm.vantage_trees import nearest_by_cosine
 from kigyo.session import fresh_path
@@ -103,3 +105,19 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 7) == 2
     scores = score_documents(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document, and how usual these links are."""
+    files = f"{tokenizer_dir()}/byte_bpe_50k.tiktoken", f"{tokenizer_dir()}/piece_bpe_32k.model"
+    found = align_documents(_table(spark, root, "documents"), *files, hashed=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of documents; a fifth of them is held out from learning."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 0
+    labels = _table(spark, root, "labels").select("doc_id", "toxic").filter(~held_out)
+    scores = score_toxicity(fit_toxicity(docs.join(labels, "doc_id")), docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from kigyo.functions.timeutil import as_date, date_lit, utc_date
 
-FEATURE_COLUMNS = ["job_postings_30d", "job_postings_prev_30d", "funding_events_90d", "news_mentions_30d"]
+#: Feature, activity type, and the youngest and oldest age in days that count.
+WINDOWS = [
+    ("job_postings_30d", "job_posting", 0, 29),
+    ("job_postings_prev_30d", "job_posting", 30, 59),
+    ("funding_events_90d", "funding", 0, 89),
+    ("news_mentions_30d", "news", 0, 29),
+]
+FEATURE_COLUMNS = [name for name, *_ in WINDOWS]
 
 
 def activity_features(activities: DataFrame, as_of: str | _dt.date = "2024-06-30") -> DataFrame:
@@ -28,17 +35,10 @@ def activity_features(activities: DataFrame, as_of: str | _dt.date = "2024-06-30
     """
     d = as_date(as_of)
     age = F.datediff(date_lit(d), utc_date(F.col("activity_date")))
-    t = F.col("activity_type")
-
-    def flag(kind: str, lo: int, hi: int):
-        return F.max(F.when((t == F.lit(kind)) & age.between(lo, hi), F.lit(1)).otherwise(F.lit(0)))
-
-    per_activity = activities.groupBy("company_id", "activity_id").agg(
-        flag("job_posting", 0, 29).alias("job_postings_30d"),
-        flag("job_posting", 30, 59).alias("job_postings_prev_30d"),
-        flag("funding", 0, 89).alias("funding_events_90d"),
-        flag("news", 0, 29).alias("news_mentions_30d"),
-    )
+    per_activity = activities.groupBy("company_id", "activity_id").agg(*[
+        F.max(F.when((F.col("activity_type") == kind) & age.between(youngest, oldest), 1).otherwise(0)).alias(name)
+        for name, kind, youngest, oldest in WINDOWS
+    ])
     return per_activity.groupBy("company_id").agg(
         *[F.sum(c).cast("int").alias(c) for c in FEATURE_COLUMNS]
     )

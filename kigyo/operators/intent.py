@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kigyo.functions import scoring as sc
-from kigyo.functions.timeutil import as_date, date_lit, date_range, day_start_lit, utc_date
-from kigyo.operators.features import FEATURE_COLUMNS, activity_features, employee_growth
+from kigyo.functions.timeutil import as_date, date_lit, day_start_lit, utc_date
+from kigyo.operators.features import FEATURE_COLUMNS, WINDOWS, activity_features, employee_growth
 
 SCORE_COLUMNS = [
     "company_id", "score_date", "hiring_intent", "growth_intent", "funding_intent",
@@ -191,74 +191,40 @@ def target_list(
     )
 
 
-def _range_activity_features(activities: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Activity counts for every score date d in [start, end], in one pass.
+def _range_changes(activities: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """By how much each activity count of a company changes on each day from ``start`` to ``end``.
 
-    An activity dated d0 can only count on dates d0 .. d0+89 (its longest
-    window), so each activity is expanded to the score dates its windows cover
-    and nothing else: at most (end - start + 1) rows per activity, and
-    activities older than start - 89 days are pruned at the scan.
+    An activity adds one on the day it enters a window and takes it away on the
+    day it leaves.  What happened before ``start`` is dated on ``start``.  Rows
+    of one activity with different dates count once where their spans overlap.
     """
-    lo = day_start_lit(start, days_back=89)
-    hi = day_start_lit(end, days_back=-1)
-    t = F.col("activity_type")
-    span = (
-        F.when(t == F.lit("job_posting"), F.lit(59))
-        .when(t == F.lit("funding"), F.lit(89))
-        .when(t == F.lit("news"), F.lit(29))
+    rows = activities.filter(
+        (F.col("activity_date") >= day_start_lit(start, days_back=89)) & (F.col("activity_date") < day_start_lit(end, days_back=-1))
+        & F.col("activity_type").isin([kind for _, kind, *_ in WINDOWS])
     )
-    d0 = utc_date(F.col("activity_date"))
-    acts = (
-        activities.filter((F.col("activity_date") >= lo) & (F.col("activity_date") < hi) & span.isNotNull())
-        .select("company_id", "activity_id", "activity_type", d0.alias("d0"), span.alias("span"))
+    rows = rows.select("company_id", "activity_id", "activity_type", utc_date(F.col("activity_date")).alias("day")).distinct()
+    same = Window.partitionBy("company_id", "activity_id", "activity_type").orderBy("day")
+    rows = rows.withColumn("previous", F.lag("day").over(same))
+    spans = []
+    for name, kind, youngest, oldest in WINDOWS:
+        leaves = F.date_add("day", oldest + 1)
+        enters = F.greatest(F.date_add("day", youngest), F.date_add("previous", oldest + 1), date_lit(start))
+        steps = F.array(*[
+            F.struct(at.alias("score_date"), *[F.lit(n if name == x else 0).alias(x) for x in FEATURE_COLUMNS])
+            for at, n in ((enters, 1), (leaves, -1))
+        ])
+        spans.append(F.when((F.col("activity_type") == kind) & (enters < leaves), steps).otherwise(F.slice(steps, 1, 0)))
+    changes = rows.select("company_id", F.inline(F.concat(*spans))).filter(F.col("score_date") <= date_lit(end))
+    return changes.groupBy("company_id", "score_date").agg(*[F.sum(x).alias(x) for x in FEATURE_COLUMNS])
+
+
+def _range_headcounts(headcounts: DataFrame, start: _dt.date, end: _dt.date, days: int, name: str) -> DataFrame:
+    """The newest headcount that each day brings, ``days`` later. What was known before ``start`` is dated on ``start``."""
+    day = F.greatest(F.date_add("observed_on", days), date_lit(start))
+    known = headcounts.filter(F.col("employee_count").isNotNull() & (F.date_add("observed_on", days) <= date_lit(end)))
+    return known.groupBy("company_id", day.alias("score_date")).agg(
+        F.max(F.struct("observed_on", "snapshot_id", "employee_count")).alias(name)
     )
-    first = F.greatest(F.col("d0"), date_lit(start))
-    last = F.least(F.date_add(F.col("d0"), F.col("span")), date_lit(end))
-    expanded = acts.filter(first <= last).select(
-        "company_id", "activity_id", "activity_type", "d0", F.explode(F.sequence(first, last)).alias("score_date")
-    )
-    age = F.datediff(F.col("score_date"), F.col("d0"))
-
-    def flag(kind: str, lo_age: int, hi_age: int):
-        return F.max(F.when((t == F.lit(kind)) & age.between(lo_age, hi_age), F.lit(1)).otherwise(F.lit(0)))
-
-    per_activity = expanded.groupBy("company_id", "activity_id", "score_date").agg(
-        flag("job_posting", 0, 29).alias("job_postings_30d"),
-        flag("job_posting", 30, 59).alias("job_postings_prev_30d"),
-        flag("funding", 0, 89).alias("funding_events_90d"),
-        flag("news", 0, 29).alias("news_mentions_30d"),
-    )
-    return per_activity.groupBy("company_id", "score_date").agg(*[F.sum(c).cast("int").alias(c) for c in FEATURE_COLUMNS])
-
-
-def _as_of_counts(obs: DataFrame, first_day: _dt.date, last_day: _dt.date, shift: int, name: str) -> DataFrame:
-    """For each probe date p in [first_day, last_day]: the latest observation on or before p - shift.
-
-    ``obs`` has company_id and key = struct(observed_on, snapshot_id, count).
-    Only each company's latest observation before the range, plus the
-    observations inside it, are expanded to the probe dates they can answer.
-    """
-    lo = first_day - _dt.timedelta(days=shift)
-    hi = last_day - _dt.timedelta(days=shift)
-    before = obs.filter(F.col("key.observed_on") < date_lit(lo)).groupBy("company_id").agg(F.max("key").alias("key"))
-    inside = obs.filter(F.col("key.observed_on").between(date_lit(lo), date_lit(hi))).select("company_id", "key")
-    cands = before.unionByName(inside)
-    start_probe = F.greatest(F.date_add(F.col("key.observed_on"), shift), date_lit(first_day))
-    expanded = cands.select("company_id", "key", F.explode(F.sequence(start_probe, date_lit(last_day))).alias("score_date"))
-    return expanded.groupBy("company_id", "score_date").agg(F.max("key").alias(name))
-
-
-def _range_growth(headcounts: DataFrame, start: _dt.date, end: _dt.date, days: int = 90) -> DataFrame:
-    obs = headcounts.filter(F.col("employee_count").isNotNull() & (F.col("observed_on") <= date_lit(end))).select(
-        "company_id", F.struct("observed_on", "snapshot_id", "employee_count").alias("key")
-    )
-    latest = _as_of_counts(obs, start, end, 0, "latest")
-    base = _as_of_counts(obs, start, end, days, "base")
-    j = latest.join(base, ["company_id", "score_date"], "left")
-    lc = F.col("latest.employee_count")
-    bc = F.col("base.employee_count")
-    rate = F.when(lc.isNull() | bc.isNull() | (bc == 0), F.lit(0.0)).otherwise(lc.cast("double") / bc.cast("double") - 1.0)
-    return j.select("company_id", "score_date", rate.alias("employee_growth_rate"))
 
 
 def intent_mart_range(
@@ -270,16 +236,25 @@ def intent_mart_range(
 ) -> DataFrame:
     """Daily scores for every master company and every date in [start, end], in one plan.
 
-    Equal to ``intent_mart`` for each date, without rescanning and
-    re-aggregating the inputs once per date.
+    Equal to ``intent_mart`` for each date.  Activities and headcounts are
+    reduced to what changes on a day, so what is shuffled of them does not grow
+    with the number of dates; running sums and maxima then give every day.
     """
     s, e = as_date(start), as_date(end)
-    ids = companies.select("company_id")
-    grid = ids.select("company_id", F.explode(F.sequence(date_lit(s), date_lit(e))).alias("score_date"))
-    feats = _range_activity_features(activities, s, e)
-    growth = _range_growth(headcounts, s, e)
-    base = _filled(grid.join(feats, ["company_id", "score_date"], "left").join(growth, ["company_id", "score_date"], "left"))
-    return score_features(base, F.col("score_date")).select(*SCORE_COLUMNS)
+    grid = companies.select("company_id", F.explode(F.sequence(date_lit(s), date_lit(e))).alias("score_date"))
+    changes = _range_changes(activities, s, e)
+    latest, base = _range_headcounts(headcounts, s, e, 0, "latest"), _range_headcounts(headcounts, s, e, 90, "base")
+    keys = ["company_id", "score_date"]
+    days = grid.join(changes, keys, "left").join(latest, keys, "left").join(base, keys, "left")
+    so_far = Window.partitionBy("company_id").orderBy("score_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest, base = (F.max(x).over(so_far)["employee_count"] for x in ("latest", "base"))
+    features = days.select(
+        *keys, *[F.coalesce(F.sum(x).over(so_far), F.lit(0)).cast("int").alias(x) for x in FEATURE_COLUMNS],
+        latest.alias("latest"), base.alias("base"),
+    )
+    rate = F.when(F.col("base") != 0, F.col("latest") / F.col("base") - 1.0)
+    features = features.withColumn("employee_growth_rate", F.coalesce(rate, F.lit(0.0)))
+    return score_features(features, F.col("score_date")).select(*SCORE_COLUMNS)
 
 
 def intent_movers(

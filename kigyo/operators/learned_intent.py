@@ -64,11 +64,15 @@ def train_learned_intent(
 ) -> tuple[PipelineModel, float | None, int]:
     """Fit on ``training`` (company_id, model features, label); AUC on the held-out companies.
 
+    Raises ``ValueError`` when there is no company to learn from.
+
     The fitted model is saved to ``model_path`` and used as reloaded: the saved
     model is what later scoring runs use, and it carries no training summary
     tied to the training session.
     """
     train, test = _holdout(training, holdout_share)
+    if train.isEmpty():
+        raise ValueError("the learned intent score needs at least one company to learn from")
     pipeline().fit(train).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     auc = None

@@ -4,7 +4,7 @@ A user handler runs on every row inside Arrow-batched ``mapInPandas`` tasks.
 Retries are done in rounds per batch: every pending row is attempted, then the
 task sleeps once for that round's delay before retrying the rows that failed
 with a transient error.  So a batch waits at most the sum of the round delays,
-not that sum per failing row.  Errors outside ``retry_on`` are not retried and
+not that sum per failing row.  Errors that are not ``transient`` are not retried and
 go straight to the dead letters.  Handlers must be idempotent, because Spark
 may run a task more than once.
 """
@@ -15,71 +15,57 @@ import json
 import random
 import time
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 STATUS_OK = "ok"
 STATUS_DEAD = "dead"
+#: Only while rounds are left.
+STATUS_AGAIN = "again"
 
 
-@dataclass(frozen=True)
-class Backoff:
-    """How often to try a record, and how long to wait between rounds.
+#: Seconds to wait before each further round: a record is tried once more often than there are waits.
+WAITS = (1.0, 2.0, 4.0, 8.0)
 
-    Waits double from ``first_wait`` up to ``longest_wait`` seconds.  With
-    ``spread``, each is cut at random by up to half, so that tasks which failed
-    together do not come back together.
-    """
 
-    tries: int = 5
-    first_wait: float = 1.0
-    longest_wait: float = 60.0
-    spread: bool = True
-    retry_on: tuple[type[BaseException], ...] = (Exception,)
+def doubling_waits(rounds: int, first: float, longest: float) -> tuple[float, ...]:
+    """Waits for so many rounds that start at ``first`` and double up to ``longest``."""
+    return tuple(min(first * 2**i, longest) for i in range(rounds))
+
 
-    def waits(self) -> Iterator[float]:
-        """Seconds before the second, third and every further try."""
-        wait = self.first_wait
-        for _ in range(self.tries - 1):
-            yield min(wait, self.longest_wait) * (random.uniform(0.5, 1.0) if self.spread else 1.0)
-            wait *= 2
+def _sleep(seconds: float) -> None:
+    """Sleep between half and all of the time, so that tasks which failed together do not come back together."""
+    time.sleep(seconds * random.uniform(0.5, 1.0))
 
 
 def run_with_retry(
     records: list[dict],
     handler: Callable[[dict], object],
-    policy: Backoff,
-    sleep: Callable[[float], None] = time.sleep,
+    waits: Sequence[float] = WAITS,
+    transient: tuple[type[Exception], ...] = (Exception,),
+    sleep: Callable[[float], None] = _sleep,
 ) -> list[tuple[str, int, str | None, str | None]]:
     """(status, attempts, error, result) for each record, in input order."""
-    n = len(records)
-    outcome: list[tuple[str, int, str | None, str | None] | None] = [None] * n
-    last_error: list[str | None] = [None] * n
-    pending = list(range(n))
-    waits = policy.waits()
-    for attempt in range(1, policy.tries + 1):
-        retry = []
+    outcomes: dict[int, tuple[str, int, str | None, str | None]] = {}
+    for attempt, wait in enumerate([0.0, *waits], 1):
+        pending = [i for i in range(len(records)) if i not in outcomes or outcomes[i][0] == STATUS_AGAIN]
+        if not pending:
+            break
+        if wait:
+            sleep(wait)
         for i in pending:
             try:
                 result = handler(records[i])
-                outcome[i] = (STATUS_OK, attempt, None, None if result is None else json.dumps(result, ensure_ascii=False, default=str))
-            except policy.retry_on as exc:
-                last_error[i] = str(exc)
-                retry.append(i)
-            except Exception as exc:
-                outcome[i] = (STATUS_DEAD, attempt, str(exc), None)
-        pending = retry
-        if not pending:
-            break
-        if attempt < policy.tries:
-            sleep(next(waits))
-    for i in pending:
-        outcome[i] = (STATUS_DEAD, policy.tries, last_error[i], None)
-    return [o for o in outcome if o is not None]
+                text = None if result is None else json.dumps(result, ensure_ascii=False, default=str)
+                outcomes[i] = STATUS_OK, attempt, None, text
+            except Exception as error:
+                again = isinstance(error, transient) and attempt <= len(waits)
+                outcomes[i] = STATUS_AGAIN if again else STATUS_DEAD, attempt, str(error), None
+    return [outcomes[i] for i in range(len(records))]
 
 
 def outcome_schema(df: DataFrame, key_cols: Sequence[str]) -> StructType:
@@ -100,8 +86,8 @@ def apply_with_retry(
     df: DataFrame,
     handler: Callable[[dict], object],
     key_cols: Sequence[str],
-    policy: Backoff = Backoff(),
-    sleep: Callable[[float], None] = time.sleep,
+    waits: Sequence[float] = WAITS,
+    transient: tuple[type[Exception], ...] = (Exception,),
 ) -> DataFrame:
     """One outcome row per input row: keys, JSON payload, status, attempts, error, result.
 
@@ -117,7 +103,7 @@ def apply_with_retry(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             records = [json.loads(p) for p in b["payload"]]
-            outcomes = run_with_retry(records, handler, policy, sleep)
+            outcomes = run_with_retry(records, handler, waits, transient)
             out = b[key_cols + ["payload"]].copy()
             out["status"] = [o[0] for o in outcomes]
             out["attempts"] = pd.array([o[1] for o in outcomes], dtype="Int32")
@@ -136,23 +122,18 @@ def dead_letters(outcomes: DataFrame) -> DataFrame:
 def replay_dead_letters(
     letters: DataFrame,
     handler: Callable[[dict], object],
-    policy: Backoff = Backoff(),
-    sleep: Callable[[float], None] = time.sleep,
+    waits: Sequence[float] = WAITS,
+    transient: tuple[type[Exception], ...] = (Exception,),
 ) -> DataFrame:
     """Retry stored dead letters; returns those that still fail, as dead letters."""
-    schema = StructType([StructField("payload", StringType()), StructField("error", StringType()), StructField("attempts", IntegerType())])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            records = [json.loads(p) for p in b["payload"]]
-            outcomes = run_with_retry(records, handler, policy, sleep)
-            keep = [i for i, o in enumerate(outcomes) if o[0] == STATUS_DEAD]
-            yield pd.DataFrame(
-                {
-                    "payload": [b["payload"].iloc[i] for i in keep],
-                    "error": [outcomes[i][2] for i in keep],
-                    "attempts": pd.array([outcomes[i][1] for i in keep], dtype="Int32"),
-                }
-            )
-
-    return letters.select("payload").mapInPandas(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            payloads = batch.column("payload").to_pylist()
+            outcomes = run_with_retry([json.loads(payload) for payload in payloads], handler, waits, transient)
+            still = [(payload, error, tries) for payload, (status, tries, error, _) in zip(payloads, outcomes) if status == STATUS_DEAD]
+            columns = zip(*still) if still else ((),) * 3
+            kinds = (pa.string(), pa.string(), pa.int32())
+            yield pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, kinds)], ["payload", "error", "attempts"])
+
+    return letters.select("payload").mapInArrow(run, "payload string, error string, attempts int")

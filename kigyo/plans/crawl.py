@@ -65,7 +65,7 @@ def quarantine_routing(spark: SparkSession, root: str, target: str | None = None
     routed = route_records(bronze.parse_crawl_lines(read_table(spark, root, "crawl_lines")))
     routed.write.mode("error").partitionBy("route").parquet(target)
     cols = ["path", "line_no", "crawl_url", "company_name", "corporate_number", "route", "errors"]
-    return spark.read.parquet(target).select(*cols)
+    return spark.read.schema(routed.schema).parquet(target).select(*cols)
 
 
 def changed_crawls(spark: SparkSession, root: str) -> DataFrame:

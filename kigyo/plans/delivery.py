@@ -10,13 +10,12 @@ from kigyo.session import fresh_path
 from kigyo.sources.tables import read_table
 
 # Transient failures worth retrying; malformed records are permanent.
-TRANSIENT_ERRORS: tuple[type[BaseException], ...] = (OSError, TimeoutError, ConnectionError)
-LANDING_POLICY = ops.Backoff(retry_on=TRANSIENT_ERRORS)
+TRANSIENT_ERRORS: tuple[type[Exception], ...] = (OSError,)
 
 
-def run_handler_job(spark: SparkSession, lines: DataFrame, target: str, handler=decode_crawl_line, policy=LANDING_POLICY) -> DataFrame:
+def run_handler_job(spark: SparkSession, lines: DataFrame, target: str, handler=decode_crawl_line) -> DataFrame:
     """Apply ``handler`` to every line once and store the outcomes at ``target``."""
-    ops.apply_with_retry(lines, handler, ["path", "line_no"], policy).write.mode("error").parquet(target)
+    ops.apply_with_retry(lines, handler, ["path", "line_no"], transient=TRANSIENT_ERRORS).write.mode("error").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -34,4 +33,4 @@ def dead_letters(spark: SparkSession, root: str, target: str | None = None) -> D
 def dead_letter_replay(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Replay the stored dead letters with the handler; returns those that still fail."""
     letters = dead_letters(spark, root, target)
-    return ops.replay_dead_letters(letters, decode_crawl_line, LANDING_POLICY)
+    return ops.replay_dead_letters(letters, decode_crawl_line, transient=TRANSIENT_ERRORS)

@@ -94,8 +94,7 @@ def intent_backfill(
 ) -> DataFrame:
     """Rebuild daily scores for every date in [start, end], replacing those partitions.
 
-    All dates are computed in one plan (each activity is expanded only to the
-    dates its windows cover) and written with a dynamic partition overwrite,
+    All dates are computed in one plan, from what changes each day, and written with a dynamic partition overwrite,
     which replaces exactly the rebuilt dates.
     """
     target = target or fresh_path(spark, "intent_scores")

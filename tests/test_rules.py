@@ -15,7 +15,7 @@ from kigyo.operators import quality as qops
 from kigyo.operators.intent import score_features
 from kigyo.operators.master import prefecture_region, size_segment
 from kigyo.operators.resolution import resolve_entities
-from kigyo.operators.retry import Backoff, apply_with_retry, dead_letters, run_with_retry
+from kigyo.operators.retry import apply_with_retry, dead_letters, doubling_waits, replay_dead_letters, run_with_retry
 from kigyo.schemas import ACTIVITIES, COMPANIES
 from kigyo.sources.html_profile import parse_profile
 
@@ -190,9 +190,8 @@ def test_delta_cutoff(spark):
 
 
 def test_waits_double_up_to_the_longest():
-    assert list(Backoff(tries=6, first_wait=3, longest_wait=20, spread=False).waits()) == [3, 6, 12, 20, 20]
-    assert all(1.5 <= next(Backoff(first_wait=3).waits()) <= 3 for _ in range(50))
-    assert list(Backoff(tries=1).waits()) == []
+    assert doubling_waits(5, first=3, longest=20) == (3, 6, 12, 20, 20)
+    assert doubling_waits(0, first=3, longest=20) == ()
 
 
 def test_each_round_tries_only_what_failed():
@@ -205,29 +204,33 @@ def test_each_round_tries_only_what_failed():
         if left[record["key"]] >= 0:
             raise TimeoutError(f"{record['key']} timed out")
 
-    policy = Backoff(tries=3, first_wait=2, spread=False, retry_on=(TimeoutError,))
-    out = run_with_retry([{"key": key} for key in "abc"], handler, policy, sleep=slept.append)
+    out = run_with_retry([{"key": key} for key in "abc"], handler, (2, 4), (TimeoutError,), slept.append)
     assert "".join(seen) == "abcbcbc" and slept == [2, 4]
     assert out == [("ok", 1, None, None), ("ok", 3, None, None), ("dead", 3, "c timed out", None)]
 
 
 def test_other_errors_are_not_retried():
-    out = run_with_retry([{}], lambda record: record["gone"], Backoff(retry_on=(TimeoutError,)), sleep=None)
+    out = run_with_retry([{}], lambda record: record["gone"], transient=(TimeoutError,), sleep=None)
     assert out == [("dead", 1, "'gone'", None)]
 
 
-def test_retry_operator_on_spark(spark):
-    df = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+def test_letters_leave_once_their_handler_recovers(spark, tmp_path):
+    """A made-up parcel service that is closed at first, and later turns down only parcels without a street."""
+    closed = tmp_path / "closed"
+    closed.touch()
 
-    def handler(rec):
-        if rec["id"] == 2:
-            raise OSError("bad record")
-        return rec["id"] * 10
+    def deliver(parcel):
+        if closed.exists():
+            raise ConnectionError("closed")
+        return f"left at {parcel['street']}" if parcel.get("street") else parcel["street"]
 
-    outcomes = apply_with_retry(df, handler, ["id"], Backoff(tries=2, first_wait=0.0))
-    letters = dead_letters(outcomes).collect()
-    assert [(r["payload"], r["error"], r["attempts"]) for r in letters] == [('{"id":2}', "bad record", 2)]
-    assert sorted((r["id"], r["status"]) for r in outcomes.collect()) == [(1, "ok"), (2, "dead"), (3, "ok")]
+    parcels = spark.createDataFrame([("p1", "Elm 4"), ("p2", None), ("p3", "Oak 9")], "parcel string, street string")
+    outcomes = apply_with_retry(parcels, deliver, ["parcel"], waits=(0.0,), transient=(ConnectionError,))
+    letters = spark.createDataFrame(dead_letters(outcomes).collect(), "payload string, error string, attempts int")
+    assert {(row.error, row.attempts) for row in letters.collect()} == {("closed", 2)} and letters.count() == 3
+    closed.unlink()
+    still = replay_dead_letters(letters, deliver, waits=(0.0,), transient=(ConnectionError,)).collect()
+    assert [(row.payload, row.error, row.attempts) for row in still] == [('{"parcel":"p2"}', "'street'", 1)]
 
 
 # --- HTML extraction --------------------------------------------------------------------------

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kigyo.functions.text import fold_fullwidth_digits, unicode_digits_only
-from kigyo.operators.similarity import jaccard, similar_pairs, trigram_set, with_trigrams
+from kigyo.operators.similarity import jaccard, probe_index, similar_pairs, token_index, trigram_set, with_trigrams
 from kigyo.operators.components import connected_components
-from kigyo.session import cut_lineage
+from kigyo.session import cut_lineage, fresh_path
+from kigyo.sources.tables import read_if_stored
 
 NEAR_DUPLICATE_THRESHOLD = 0.8
 LEAD_FUZZY_THRESHOLD = 0.6
@@ -150,44 +152,68 @@ def first_delivery(leads: DataFrame) -> DataFrame:
     return leads.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def distinct_company_names(companies: DataFrame) -> DataFrame:
-    """Each normalized company name once, with its trigram set and smallest company_id; stored, so names are normalized once."""
+@dataclass(frozen=True)
+class CompanyIndex:
+    """Stored tables that find a master company by its number or a similar name."""
+
+    numbers: DataFrame
+    names: DataFrame
+    frequencies: DataFrame
+    postings: DataFrame
+    threshold: float
+
+
+def company_index(companies: DataFrame, path: str, threshold: float = LEAD_FUZZY_THRESHOLD) -> CompanyIndex:
+    """Index ``companies`` under ``path``, or read the index that is stored there already.
+
+    An index belongs to one state of the master; a changed master needs a new path.
+    Each number and each normalized name stands for the smallest company_id that has it.
+    """
+    spark = companies.sparkSession
+    done = spark.createDataFrame([(threshold,)], "threshold double")
+    known = read_if_stored(spark, f"{path}/done", done.schema)
+    if known is not None and known.first().threshold != threshold:
+        raise ValueError(f"the index at {path} is for another threshold")
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        if known is None:
+            table.write.mode("overwrite").parquet(f"{path}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{path}/{name}")
+
+    numbered = companies.filter(F.col("corporate_number").isNotNull())
+    numbers = stored("numbers", numbered.groupBy("corporate_number").agg(F.min("company_id").alias("num_company_id")))
     named = with_trigrams(companies.select("company_id", "company_name")).filter(F.col("grams").isNotNull())
-    return cut_lineage(
-        named.groupBy("norm_name").agg(
-            F.first("grams").alias("grams"), F.first("gsize").alias("gsize"), F.min("company_id").alias("cand_id")
-        )
-    )
+    names = stored("names", named.groupBy("norm_name").agg(
+        F.first("grams").alias("grams"), F.first("gsize").alias("gsize"), F.min("company_id").alias("cand_id")
+    ))
+    frequencies, postings = token_index(names, "norm_name", threshold)
+    index = CompanyIndex(numbers, names, stored("frequencies", frequencies), stored("postings", postings), threshold)
+    if known is None:
+        done.write.parquet(f"{path}/done")  # last, so that an index left unfinished is made anew
+    return index
 
 
-def match_leads(
-    leads: DataFrame, companies: DataFrame, threshold: float = LEAD_FUZZY_THRESHOLD, names: DataFrame | None = None
-) -> DataFrame:
+def match_leads(leads: DataFrame, companies: DataFrame, index: CompanyIndex) -> DataFrame:
     """Match each (already de-duplicated) lead: by number, else fuzzy name, else none.
 
-    Number matches are an equi-join against the smallest company_id per
-    number.  Fuzzy candidates come from the prefix-filtered similarity join
-    between lead names and distinct company names (each carrying its smallest
-    company_id); the best per lead is a top-1 window.  Attributes are joined
-    from the master once, for the chosen company.  Callers that match many
-    batches pass ``names``, the result of ``distinct_company_names``.
+    ``index`` is the ``company_index`` of ``companies``.  Number matches are an
+    equi-join; fuzzy candidates are the indexed names that are similar enough,
+    the best per lead by a top-1 window.  Attributes are joined from the master
+    once, for the chosen company.
     """
     lead_cols = leads.select("lead_id", "company_name", "corporate_number")
-    by_number = companies.filter(F.col("corporate_number").isNotNull()).groupBy("corporate_number").agg(
-        F.min("company_id").alias("num_company_id")
-    )
     num = lead_number(F.col("corporate_number"))
     keyed = lead_cols.withColumn("_num", F.when(F.length(num) == 13, num))
-    numbered = keyed.join(by_number.withColumnRenamed("corporate_number", "_num"), "_num", "left")
+    numbered = keyed.join(index.numbers.withColumnRenamed("corporate_number", "_num"), "_num", "left")
     numbered = cut_lineage(numbered.select("lead_id", "company_name", "num_company_id"))
 
     unmatched = numbered.filter(F.col("num_company_id").isNull())
     # The trigram table feeds several joins; materializing it keeps the
     # Python normalization to one pass over the leads.
     lead_sets = cut_lineage(with_trigrams(unmatched.select("lead_id", "company_name")))
-    names = distinct_company_names(companies) if names is None else names
-    pairs = similar_pairs(lead_sets, names, "lead_id", "norm_name", threshold)
-    pairs = pairs.join(names.select("norm_name", "cand_id"), "norm_name")
+    pairs = probe_index(
+        lead_sets, "lead_id", index.names, "norm_name", index.frequencies, index.postings, index.threshold
+    )
     w = Window.partitionBy("lead_id").orderBy(F.col("similarity").desc(), F.col("cand_id").asc())
     best = pairs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(
         "lead_id", F.col("cand_id").alias("fuzzy_company_id"), F.col("similarity").alias("fuzzy_similarity")
@@ -209,4 +235,5 @@ def match_leads(
 
 def lead_matching(leads: DataFrame, companies: DataFrame, threshold: float = LEAD_FUZZY_THRESHOLD) -> DataFrame:
     """Lead matching over raw deliveries: each lead once, from its earliest delivery."""
-    return match_leads(first_delivery(leads), companies, threshold)
+    index = company_index(companies, fresh_path(companies.sparkSession, "company_index"), threshold)
+    return match_leads(first_delivery(leads), companies, index)

@@ -105,3 +105,30 @@ def similar_pairs(
     v = cand.join(la, [left_key, *block]).join(rb, [right_key, *block])
     v = v.withColumn("similarity", jaccard(F.col("_ga"), F.col("_gb")))
     return v.filter(F.col("similarity") >= F.lit(threshold)).select(left_key, right_key, *block, "similarity")
+
+
+def token_index(nodes: DataFrame, key: str, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """What ``probe_index`` needs to find ``nodes``: the frequency of each token, and the prefix tokens of each node."""
+    known = nodes.filter(F.col("grams").isNotNull())
+    frequencies = _token_frequencies([known], [])
+    return frequencies, _prefix_tokens(known, frequencies, key, [], threshold)
+
+
+def probe_index(
+    left: DataFrame, left_key: str, nodes: DataFrame, key: str, frequencies: DataFrame, postings: DataFrame, threshold: float
+) -> DataFrame:
+    """The pairs of ``similar_pairs`` between a few new rows and the indexed ``nodes``, with all columns of the nodes.
+
+    Tokens are ordered by their frequency among the nodes alone, which the index
+    fixes; tokens that no node has come first.  So the nodes' tokens are neither
+    counted nor ranked again, and a few new rows can be sent to them.
+    """
+    probes = left.filter(F.col("grams").isNotNull()).select(left_key, F.col("grams").alias("_grams"), F.col("gsize").alias("_size"))
+    tokens = probes.select(left_key, "_size", F.explode("_grams").alias("tok")).join(frequencies, "tok", "left")
+    ranked = tokens.groupBy(left_key, "_size").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("freq", F.lit(0)).alias("freq"), "tok"))).alias("r"))
+    length = F.col("_size") - F.ceil(F.col("_size") * F.lit(threshold) - F.lit(_EPS)) + F.lit(1)
+    prefix = ranked.select(left_key, "_size", F.explode(F.slice("r", F.lit(1), length.cast("int"))["tok"]).alias("tok"))
+    sizes = F.least("gsize", "_size") >= F.greatest("gsize", "_size") * F.lit(threshold) - F.lit(_EPS)
+    found = prefix.join(postings, "tok").filter(sizes).select(left_key, key).distinct()
+    paired = found.join(probes.select(left_key, "_grams"), left_key).join(nodes, key)
+    return paired.withColumn("similarity", jaccard(F.col("_grams"), F.col("grams"))).filter(F.col("similarity") >= threshold).drop("_grams")

@@ -174,10 +174,11 @@ def test_plans_stay_native_and_pushed(spark):
     resolved = plan_of(master.resolve_entities(spark, root))
     assert resolved.count("Exchange hashpartitioning") == 1 and resolved.count("FileScan") == 1
     assert "WindowGroupLimit" in resolved
-    from kigyo.operators.matching import first_delivery, match_leads
+    from kigyo.operators.matching import company_index, first_delivery, match_leads
 
     leads = first_delivery(read_table(spark, root, "leads"))
-    matched = plan_of(match_leads(leads, read_table(spark, root, "companies")))
+    companies = read_table(spark, root, "companies")
+    matched = plan_of(match_leads(leads, companies, company_index(companies, fresh_path(spark, "test_index"))))
     assert "CartesianProduct" not in matched and "BroadcastNestedLoopJoin" not in matched
 
 

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from kigyo.operators.similarity import similar_pairs
+from kigyo.operators.similarity import probe_index, similar_pairs, token_index
 
 
 def _sets(rng, n, alphabet):
@@ -44,3 +44,14 @@ def test_similarity_join_equals_brute_force(spark, threshold):
     sdf = spark.createDataFrame(left, schema).selectExpr("k AS lk", "blk", "grams", "size(grams) AS gsize")
     got_self = {(r[0], r[1], r[2]) for r in similar_pairs(sdf, sdf, "lk", "rk", threshold, block=["blk"], self_join=True).collect()}
     assert got_self == _brute(left, left, threshold, True)
+
+
+def test_probes_of_an_index_equal_brute_force(spark):
+    """Also with tokens that the indexed rows do not have."""
+    rng = random.Random(8)
+    left, right = ([(i, "x", grams) for i, _, grams in _sets(rng, 200, letters)] for letters in ("abcde", "abcd"))
+    ldf, rdf = (spark.createDataFrame(rows, "k long, blk string, grams array<string>") for rows in (left, right))
+    probes, nodes = ldf.selectExpr("k AS lk", "grams", "size(grams) AS gsize"), rdf.selectExpr("k AS rk", "grams", "size(grams) AS gsize")
+    for threshold in (0.34, 0.6, 1.0):
+        found = probe_index(probes, "lk", nodes, "rk", *token_index(nodes, "rk", threshold), threshold)
+        assert {(row.lk, row.rk, "x") for row in found.collect()} == _brute(left, right, threshold, False)

@@ -119,5 +119,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 5) == 0
     labels = _table(spark, root, "labels").select("doc_id", "toxic").filter(~held_out)
-    scores = score_toxicity(fit_toxicity(docs.join(labels, "doc_id")), docs)
+    scores = score_toxicity(fit_toxicity(docs, labels), docs)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

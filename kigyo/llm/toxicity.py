@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kigyo.llm.text import flat_bytes, slices
+from kigyo.session import write_table
 
 #: Bytes of text read in one step.
 STEP = 4_000_000
@@ -28,8 +29,6 @@ BEGINNINGS = (4, 5, 6)
 FEATURES = 4000
 #: A feature occurs in at least so many of the documents learned from.
 LEAST_DOCUMENTS = 5
-#: Parts in which documents of one label are ranked first.
-RANKED_PARTS = 256
 
 _BYTE = np.arange(256)
 _LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uint8)
@@ -121,15 +120,12 @@ def fit_noisy_or(
     return weights[:-1], float(weights[-1])
 
 
-def _sample(docs: DataFrame, per_label: int) -> DataFrame:
-    """At most ``per_label`` documents of each label, the first by a hash of their id."""
-    docs = docs.filter(F.col("toxic").isNotNull() & F.col("id").isNotNull())
-    chosen = docs.select("id", "toxic", F.pmod(F.hash("id"), F.lit(RANKED_PARTS)).alias("part"))
-    order = [F.xxhash64("id"), "id"]
-    # One label can have most of the rows, so they are ranked in parts before they are ranked together.
-    for window in (Window.partitionBy("toxic", "part").orderBy(*order), Window.partitionBy("toxic").orderBy(*order)):
-        chosen = chosen.withColumn("place", F.row_number().over(window)).filter(F.col("place") <= per_label)
-    return docs.drop("toxic").join(F.broadcast(chosen.select("id", "toxic")), "id").dropDuplicates(["id"])
+def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """At most ``per_label`` documents of each label, the first by a hash of their id. Only ids are ordered, no texts."""
+    order = [F.xxhash64("id"), "id", "toxic"]
+    chosen = [labels.filter(F.col("toxic") == label).orderBy(*order).limit(per_label) for label in (0, 1)]
+    sample = docs.join(F.broadcast(chosen[0].union(chosen[1]).dropDuplicates(["id"])), "id").dropDuplicates(["id"])
+    return write_table(sample)[0]
 
 
 def _uneven_features(sample: DataFrame) -> list[bytes]:
@@ -159,19 +155,19 @@ def _uneven_features(sample: DataFrame) -> list[bytes]:
 
 
 def fit_toxicity(
-    docs: DataFrame, per_label: int = 4000, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic"
+    docs: DataFrame, labels: DataFrame, per_label: int = 4000,
+    id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the documents whose label is 0 or 1.
+    """Learn from the documents that ``labels`` gives the label 0 or 1; both tables have the id column.
 
     ``per_label`` bounds the documents of each label that are learned from, so
     that one task can hold their features.  Null ids and labels, and further
     rows of one id, teach nothing; without documents of both labels the model
     finds nothing toxic.
     """
-    plain = docs.select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("toxic")
-    ).filter(F.col("toxic").isin(0, 1))
-    sample = _sample(plain, per_label)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
+    sample = _sample(texts, known.filter(F.col("id").isNotNull()), per_label)
     names = _uneven_features(sample)
     place = {name: i for i, name in enumerate(names)}
 

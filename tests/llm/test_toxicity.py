@@ -35,7 +35,7 @@ def docs(spark):
 
 @pytest.fixture(scope="module")
 def model(docs):
-    return fit_toxicity(docs.filter("doc_id is null or doc_id % 5 > 0"))
+    return fit_toxicity(docs, docs.filter("doc_id is null or doc_id % 5 > 0"))
 
 
 def test_held_out_documents_and_their_sentences(docs, model):
@@ -79,7 +79,7 @@ def test_texts_are_read_in_steps(docs, model, monkeypatch):
 
 def test_without_both_labels_nothing_is_toxic(docs):
     for some in (docs.filter("toxic = 0"), docs.limit(0)):
-        assert {row.score for row in score_toxicity(fit_toxicity(some), docs).collect()} == {0.0}
+        assert {row.score for row in score_toxicity(fit_toxicity(docs, some), docs).collect()} == {0.0}
 
 
 def test_query_learns_only_from_its_folds(spark, docs, tmp_path):

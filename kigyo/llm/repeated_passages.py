@@ -15,8 +15,9 @@ needs one position in about a hundred bytes.
 3. Only ranges that are neither are split, named anew and compared again, down
    to single strings.  Of equal covers one range is enough for that.
 
-Every step groups 64-bit names, so a passage in a third of all documents is
-counted before the shuffle and never gathered in one task.
+Every step groups 64-bit names.  They are counted before the shuffle, and then
+joined with the ranges that have them; where a third of all ranges share a name,
+Spark can split that join, as each name has one count.
 
 Passages can also be measured in words.  Those that reach ``length`` bytes are
 found as above; the others, few if ``length`` is well chosen, are each named.
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 
 from kigyo.llm.rolling import RollingHash
 from kigyo.llm.text import flat_bytes, slices, word_places
-from kigyo.session import cut_lineage
+from kigyo.session import cut_lineage, remove_table, write_table
 
 #: Bytes hashed in one step.
 STEP = 2_000_000
@@ -131,20 +132,26 @@ def _split(length: int, block: int):
     return run
 
 
-def _compare(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ranges whose strings are all repeated; and one of each cover that is still open."""
-    cores = (
+def _compare(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ranges whose strings are all repeated; and one of each cover that is still open.
+
+    Each step is stored before the next, so that the join by core has no other
+    work in its tasks and Spark can split a core that very many ranges share.
+    All ranges are dropped once those that share a core are known.
+    """
+    ranges, path = write_table(found)
+    cores = cut_lineage(
         ranges.groupBy("core")
-        .agg(F.count("*").alias("n"), F.min("cover").alias("least"), F.max("cover").alias("most"))
-        .filter("n > 1")
+        .agg(F.count("*").alias("n"), (F.min("cover") == F.max("cover")).alias("alike"))
+        .filter("n > 1").drop("n")
     )
-    met = ranges.join(cores, "core")
-    alike = met.filter("least = most")
-    mixed = cut_lineage(met.filter("least < most").select(*ranges.columns))
     place = ["key", "key2", "part", "start", "stop"]
+    met = cut_lineage(ranges.join(cores, "core").select(*place, "cover", "alike"))
+    remove_table(ranges.sparkSession, path)
+    mixed = met.filter("not alike")
     covers = mixed.groupBy("cover").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("one"))
     again = mixed.join(covers.filter("n > 1").select("cover"), "cover", "left_semi")
-    return alike.select(*place).unionByName(again.select(*place)), covers.select("one.*")
+    return met.filter("alike").select(*place).unionByName(again.select(*place)), covers.select("one.*")
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -159,7 +166,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """
     place = ["key", "key2", "part", "start", "stop"]
     texts = texts.filter(F.octet_length("text") >= length)
-    wide, still_open = _compare(cut_lineage(texts.mapInArrow(_sample(length), _RANGE)))
+    wide, still_open = _compare(texts.mapInArrow(_sample(length), _RANGE))
     pieces = still_open.groupBy("key", "key2").agg(F.collect_list(F.struct("part", "start", "stop")).alias("pieces"))
     excerpt = F.expr(f"substring(bytes, int(start) + 1, int(stop - start) + {length - 1})")
     excerpts = cut_lineage(
@@ -167,7 +174,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         .select("key", "key2", F.encode("text", "UTF-8").alias("bytes"), F.inline("pieces"))
         .select(*place, F.col("start").alias("begin"), F.col("stop").alias("end"), excerpt.alias("excerpt"))
     )
-    blocks, still_open = _compare(cut_lineage(excerpts.mapInArrow(_split(length, BLOCK), _RANGE)))
+    blocks, still_open = _compare(excerpts.mapInArrow(_split(length, BLOCK), _RANGE))
     inside = (F.col("start") >= F.col("begin")) & (F.col("stop") <= F.col("end"))
     narrow = excerpts.drop("start", "stop").join(still_open, ["key", "key2", "part"]).filter(inside)
     strings = cut_lineage(narrow.mapInArrow(_split(length, 1), _RANGE))
@@ -234,7 +241,7 @@ def _cut():
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", report: str = "passages",
+    docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", report: str | None = "passages",
     words: int | None = None,
 ) -> DataFrame:
     """``docs`` with every repeated string of ``length`` bytes taken out of its texts, and a struct ``report``.
@@ -248,7 +255,8 @@ def remove_repeated_passages(
 
     A null text stays null and counts as empty.  Rows that repeat an id, or a
     whole row, are documents of their own.  All other columns pass unchanged,
-    whatever their names.  An empty table gives an empty result.
+    whatever their names, but one named like the report gives way to it; without
+    ``report`` there is none.  An empty table gives an empty result.
     """
     names = docs.columns
     plain = docs.toDF(*(f"c{i}" for i in range(len(names))))
@@ -263,8 +271,9 @@ def remove_repeated_passages(
     result = plain.join(by_document.hint("shuffle_hash"), ["key", "key2"], "left").withColumn(
         "cut", _cut()(text_at, "spans")
     )
-    columns = [F.col("cut.text") if f"c{i}" == text_at else F.col(f"c{i}") for i in range(len(names))]
-    fields = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    return result.select(
-        *(c.alias(name) for c, name in zip(columns, names)), F.struct(*(f"cut.{x}" for x in fields)).alias(report)
-    )
+    columns = [
+        F.col("cut.text" if f"c{i}" == text_at else f"c{i}").alias(name) for i, name in enumerate(names) if name != report
+    ]
+    if report:
+        columns.append(F.struct(*(f"cut.{x}" for x in ("n_bytes", "n_removed", "n_spans", "kept_sha256"))).alias(report))
+    return result.select(*columns)

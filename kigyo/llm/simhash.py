@@ -222,12 +222,15 @@ def drop_near_duplicates(
     stays; rows of different groups stay even if they share an id.  Rows
     without an id cannot be told apart and all stay.
     """
+    names = docs.columns
+    plain = docs.toDF(*(f"c{i}" for i in range(len(names))))  # so that no name can clash with those used here
+    doc_id, text = f"c{names.index(id_column)}", f"c{names.index(text_column)}"
     # An id and its text name a row, and so the smallest of them names one group alone.
-    row = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
-    rows = docs.select(F.when(F.col(id_column).isNotNull(), row).alias("row"), F.col(text_column).alias("text"))
+    row = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
+    rows = plain.select(F.when(F.col(doc_id).isNotNull(), row).alias("row"), F.col(text).alias("text"))
     groups = near_duplicate_groups(rows, shingle_words, max_bits, "row", "text").filter("row.id = component_id.id")
-    first = groups.select(F.col("row.id").alias(id_column), F.col("row.text").alias("_text_key"), F.col("component_id.text").alias("_group"))
-    keyed = docs.withColumn("_text_key", F.xxhash64(text_column))
-    place = F.row_number().over(Window.partitionBy(id_column, "_group").orderBy(text_column))
-    kept = keyed.join(first.distinct(), [id_column, "_text_key"]).withColumn("_place", place).filter("_place = 1")
-    return kept.select(*docs.columns).unionByName(docs.filter(F.col(id_column).isNull()))
+    first = groups.select(F.col("row.id").alias(doc_id), F.col("row.text").alias("text_key"), F.col("component_id.text").alias("group"))
+    keyed = plain.withColumn("text_key", F.xxhash64(text))
+    place = F.row_number().over(Window.partitionBy(doc_id, "group").orderBy(text))
+    kept = keyed.join(first.distinct(), [doc_id, "text_key"]).withColumn("place", place).filter("place = 1")
+    return kept.select(*plain.columns).unionByName(plain.filter(F.col(doc_id).isNull())).toDF(*names)

@@ -20,8 +20,10 @@ from kigyo.session import cut_lineage
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without any letter. Missing labels are filled in."""
     found = predicted_language(fit_languages(docs), F.col("text"))["lang"]
-    marked = docs.withColumn("_found_lang", found).filter(F.col("_found_lang") != UNDETERMINED)
-    return marked.withColumn("lang", F.coalesce("lang", "_found_lang")).select(*docs.columns)
+    marked = docs.select(F.struct("*").alias("doc"), found.alias("found")).filter(F.col("found") != UNDETERMINED)
+    fields = {name: F.col("doc").getField(name) for name in docs.columns}
+    fields["lang"] = F.coalesce(fields["lang"], "found")
+    return marked.select(*(field.alias(name) for name, field in fields.items()))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,7 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
     Nearly all passages of 51 words take 250 bytes, so few have to be looked up by their words.
     """
-    cut = remove_repeated_passages(docs, length=250, words=51).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cut = remove_repeated_passages(docs, length=250, report=None, words=51).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
 
 

@@ -1,4 +1,4 @@
-"""Deal jobs over the stored tables."""
+"""Jobs for sales: deals, and shops that may change their platform."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kigyo.operators import deals as ops
+from kigyo.operators import platforms
 from kigyo.plans.intent import intent_mart_sql
 from kigyo.sources.tables import read_table
 
@@ -24,6 +25,12 @@ def intent_backtest(
     return ops.intent_backtest(*tables, score_date, days)
 
 
+def ec_switch_score(spark: SparkSession, root: str, as_of: str | _dt.date = "2024-06-30", days: int = 90) -> DataFrame:
+    """How likely each company with a shop is to change its e-commerce platform soon."""
+    tables = [read_table(spark, root, name) for name in ("companies", "activities", "platform_detections")]
+    return platforms.ec_switch_score(*tables, as_of, days)
+
+
 # Check SQL (DuckDB): the same rows by pairing every deal with all rows of its company.
 
 DEAL_FEATURES_SQL = """

@@ -79,6 +79,8 @@ SUMMARIES = _schema(
     ("generated_at", T), ("expires_at", T),
 )
 
+PLATFORM_DETECTIONS = _schema(("detection_id", L), ("company_id", L), ("detected_at", T), ("page_url", S), ("platform", S))
+
 EMBEDDINGS = _schema(("vec_id", L), ("embedding", ArrayType(FloatType())), ("label", I))
 
 TABLES: dict[str, StructType] = {
@@ -94,6 +96,7 @@ TABLES: dict[str, StructType] = {
     "optouts": OPTOUTS,
     "deals": DEALS,
     "summaries": SUMMARIES,
+    "platform_detections": PLATFORM_DETECTIONS,
     "embeddings": EMBEDDINGS,
 }
 

@@ -41,8 +41,8 @@ def _count_sql(table: str, key: str) -> str:
     )
 
 
-MERGE_DUPLICATE_COMPANIES_SQL = f"""
-WITH named AS (
+#: The record that survives for each company, as common table expressions for queries that build on the merge.
+SURVIVORS_SQL = f"""named AS (
   SELECT company_id, updated_at, prefecture_code, nullif(corporate_number, '') AS number, nullif({_NAME_KEY}, '') AS name FROM companies),
 firms AS (
   SELECT company_id, first_value(company_id) OVER (
@@ -50,7 +50,10 @@ firms AS (
       CASE WHEN number IS NULL AND name IS NOT NULL THEN prefecture_code END,
       CASE WHEN number IS NULL AND name IS NULL THEN company_id END
     ORDER BY updated_at DESC NULLS LAST, company_id) AS survivor_id
-  FROM named),
+  FROM named)"""
+
+MERGE_DUPLICATE_COMPANIES_SQL = f"""
+WITH {SURVIVORS_SQL},
 grouped AS (
   SELECT survivor_id, coalesce(list_sort(list(company_id) FILTER (company_id <> survivor_id)), []) AS merged_ids
   FROM firms GROUP BY survivor_id)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kigyo.operators import cleansing as ops
+from kigyo.operators import lineage
 from kigyo.session import cut_lineage, fresh_path
 from kigyo.sources import bronze
 from kigyo.sources.tables import read_if_stored, read_table
@@ -82,3 +83,8 @@ def quarantine_reprocess(spark: SparkSession, root: str, target: str | None = No
     """Repair the quarantined records among the landed crawl lines and release those that now pass."""
     lines = bronze.parse_crawl_lines(read_table(spark, root, "crawl_lines"))
     return run_quarantine_reprocess(spark, lines, target or fresh_path(spark, "reprocessed"))
+
+
+def crawl_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every landed crawl line, and the master company that it belongs to."""
+    return lineage.crawl_lineage(*[read_table(spark, root, name) for name in ("crawl_lines", "code_lists", "companies")])

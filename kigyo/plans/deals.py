@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kigyo.operators import deals as ops
 from kigyo.operators import platforms
+from kigyo.operators.hooks import call_openers
 from kigyo.plans.intent import intent_mart_sql
 from kigyo.sources.tables import read_table
 
@@ -31,6 +32,11 @@ def ec_switch_score(spark: SparkSession, root: str, as_of: str | _dt.date = "202
     return platforms.ec_switch_score(*tables, as_of, days)
 
 
+def hook_talk_generation(spark: SparkSession, root: str, as_of: str | _dt.date = "2024-06-30", days: int = 30) -> DataFrame:
+    """An opening line for a sales call to each company, from its recent activity and its deals."""
+    return call_openers(*[read_table(spark, root, name) for name in ("companies", "activities", "deals")], as_of, days)
+
+
 # Check SQL (DuckDB): the same rows by pairing every deal with all rows of its company.
 
 DEAL_FEATURES_SQL = """

@@ -49,9 +49,13 @@ def daily_refresh(
     as_of: str | _dt.date = "2024-06-30",
     threshold: float = quality.PASS_RATE_TARGET,
     run_root: str | None = None,
+    parsed_pages: str | None = None,
 ) -> DataFrame:
     """Run the whole daily job into the new folder ``run_root``; returns each firm of the merged master with its score.
 
+    Runs that share the table ``parsed_pages`` parse a page only when it is new
+    or has changed; without it, every page is parsed.
+
     The run fails with ``QualityGateBreached`` and publishes neither companies
     nor scores when the share of valid silver companies is below ``threshold``.
     """
@@ -67,7 +71,9 @@ def daily_refresh(
         return stored
 
     # Landing sorts its rows by time in a pass of its own, so pages are parsed into a table first.
-    extracted, extracted_path = write_table(pages.profile_extract(read_table(spark, root, "profile_pages")).drop("page_id"))
+    fetched = read_table(spark, root, "profile_pages")
+    records = pages.extract_changed(fetched, parsed_pages) if parsed_pages else pages.profile_extract(fetched)
+    extracted, extracted_path = write_table(records.drop("page_id"))
     landed = record(landed_records(spark, bronze.land_records(extracted, f"{run_root}/landing")), "landing")
     remove_table(spark, extracted_path)
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from kigyo.functions.text import joined_digits_to_long, py_strip, sha256_hex
 from kigyo.session import cut_lineage, fresh_path
 from kigyo.sources.html_profile import ProfileSelectors, parse_profile
+from kigyo.sources.tables import read_if_stored
 
 PROFILE_SOURCE = "corporate_profile"
 
@@ -36,6 +37,19 @@ _PARSED = StructType(
     ]
 )
 
+#: What is read from a page's body, by URL and content.
+_STORED_VALUES = StructType(
+    [
+        StructField("page_key", StringType()),
+        StructField("company_name", StringType()),
+        StructField("corporate_number", StringType()),
+        StructField("address", StringType()),
+        StructField("employee_count", LongType()),
+        StructField("business_description", StringType()),
+        StructField("raw_html_length", LongType()),
+    ]
+)
+
 
 def page_fingerprint(pages: DataFrame) -> DataFrame:
     """SHA-256 hex and UTF-8 byte length of every page body (any status)."""
@@ -66,9 +80,10 @@ def parse_pages(pages: DataFrame, selectors: ProfileSelectors = ProfileSelectors
     return ok.mapInPandas(parse, _PARSED)
 
 
-def records_from_parsed(parsed: DataFrame) -> DataFrame:
-    """Crawl records from parsed pages (timestamp kept as a timestamp)."""
+def records_from_parsed(parsed: DataFrame, *others: str) -> DataFrame:
+    """Crawl records from parsed pages (timestamp kept as a timestamp), with the columns ``others`` in front."""
     return parsed.select(
+        *others,
         "page_id",
         F.lit(PROFILE_SOURCE).alias("source"),
         F.col("url").alias("crawl_url"),
@@ -88,6 +103,30 @@ def profile_extract(pages: DataFrame, selectors: ProfileSelectors = ProfileSelec
     return records_from_parsed(parse_pages(pages, selectors))
 
 
+def extract_changed(pages: DataFrame, store: str) -> DataFrame:
+    """As ``profile_extract``, but a page is parsed only if its URL and content are new to the table ``store``.
+
+    Newly parsed values are added to ``store``; all runs that share it need the
+    same selectors.  A page that was fetched again without a change keeps its
+    values and gets the new time.
+    """
+    page_key = F.concat_ws(" ", "content_hash", "url").alias("page_key")
+    fetched = pages.filter(F.col("status") == 200).select("page_id", "url", "fetched_at", sha256_hex(F.col("html")).alias("content_hash"))
+    fetched = fetched.select("*", page_key)
+    known = read_if_stored(pages.sparkSession, store, _STORED_VALUES)
+    if known is not None:
+        # Only ids are compared with the store, so the bodies of known pages are never shuffled.
+        new_ids = cut_lineage(fetched.join(known, "page_key", "left_anti").select("page_id"))
+        pages = pages.join(new_ids, "page_id", "left_semi")
+    values = records_from_parsed(parse_pages(pages).withColumn("page_key", page_key), "page_key")
+    values.select(*_STORED_VALUES.names).dropDuplicates(["page_key"]).write.mode("append").parquet(store)
+    stored = pages.sparkSession.read.schema(_STORED_VALUES).parquet(store)
+    return fetched.join(stored, "page_key").select(
+        "page_id", F.lit(PROFILE_SOURCE).alias("source"), F.col("url").alias("crawl_url"), F.col("fetched_at").alias("crawl_timestamp"),
+        "content_hash", *_STORED_VALUES.names[1:],
+    )
+
+
 def headcount_from_text(pages: DataFrame, selectors: ProfileSelectors = ProfileSelectors()) -> DataFrame:
     """The headcount text of each status-200 page and the integer its digits form."""
     p = parse_pages(pages, selectors)

@@ -49,9 +49,9 @@ def judge_urls(
     ``rules`` are pairs of ``host/path`` and a verdict.  A rule fits its host
     and all subdomains when the URL's path starts with the rule's; the longest
     fitting rule decides (of equal length, the first in the alphabet).  Without
-    one, ``rule`` is null and the verdict is ``default``.  A null URL, or one
-    without ``://``, has an empty host and path.  Columns of these four names
-    are replaced; all others pass unchanged.
+    one, also if there are no rules at all, ``rule`` is null and the verdict is
+    ``default``.  A null URL, or one without ``://``, has an empty host and path.
+    Columns of these four names are replaced; all others pass unchanged.
     """
     rules = sorted(set(rules), key=lambda x: (-len(x[0]), x))
     if bad := [rule for rule, _ in rules if not rule.partition("/")[0] or "/" not in rule]:
@@ -65,17 +65,16 @@ def judge_urls(
     for i, (rule, _) in enumerate(rules):
         filed[min(_literals(rule), key=lambda x: (seen.get(x, 0), x))].append((i, _pattern(rule)))
 
-    def best(address: str) -> int | None:
+    def best(address: str) -> tuple[str | None, str]:
         found = (i for x in set(_TOKEN.findall(address)) for i, pattern in filed.get(x, ()) if pattern.match(address))
-        return min(found, default=None)
+        first = min(found, default=None)
+        return (None, default) if first is None else rules[first]
 
-    @F.pandas_udf("int")
-    def decide(addresses: pd.Series) -> pd.Series:
-        return addresses.map(best).astype("Int32")
+    @F.pandas_udf("rule string, verdict string")
+    def decide(addresses: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([best(address) for address in addresses], columns=["rule", "verdict"], dtype=object)
 
     judged = pages.withColumns({"host": url_host(url), "path": url_path(url)})
-    order = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in rules))
-    chosen = F.get(order, decide(F.concat("host", "path")))
-    return judged.withColumn("rule", chosen).withColumns(
-        {"verdict": F.coalesce(F.col("rule.verdict"), F.lit(default)), "rule": F.col("rule.rule")}
+    return judged.withColumn("rule", decide(F.concat("host", "path"))).withColumns(
+        {"verdict": F.col("rule.verdict"), "rule": F.col("rule.rule")}
     )

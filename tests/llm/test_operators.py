@@ -198,6 +198,27 @@ def test_longest_rule_decides(spark):
     assert (found[0].host, found[0].path) == ("a.shop.example", "/en/x")
 
 
+def test_many_rules_match_a_plain_reading(spark):
+    # Rules and addresses are made up for this test.
+    rng = random.Random(3)
+    hosts = [".".join(rng.choices(["a", "b", "shop", "x-y"], k=rng.randint(1, 3))) for _ in range(40)]
+    paths = ["/".join(["", *rng.choices(["en", "fr", "e", "v1.2", ""], k=rng.randint(0, 3)), rng.choice(["", "en", "p+q"])]) for _ in range(40)]
+    rules = {host + path: verdict for host, path, verdict in zip(rng.choices(hosts, k=900), rng.choices(paths, k=900), rng.choices(["allow", "block"], k=900))}
+    urls = [f"http://{rng.choice(['', 'w.', 'w'])}{rng.choice(hosts)}{rng.choice(paths)}{rng.choice(['', 'z', '?en', '#a/b'])}" for _ in range(400)]
+
+    def plain(host: str, path: str) -> str | None:
+        split = [(rule, *rule.partition("/")[::2]) for rule in rules]
+        fitting = [rule for rule, h, p in split if (host == h or host.endswith("." + h)) and path.startswith("/" + p)]
+        return min(fitting, key=lambda rule: (-len(rule), rule), default=None)
+
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    found = judge_urls(pages, rules.items(), default="review").collect()
+    expected = [plain(row.host, row.path) for row in found]
+    assert [row.rule for row in found] == expected and None in expected and len(set(expected)) > 50
+    assert [row.verdict for row in found] == [rules.get(rule, "review") for rule in expected]
+    assert {(row.rule, row.verdict) for row in judge_urls(pages, []).collect()} == {(None, "allow")}
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     bits = {i: fingerprint(text, 3) for i, text in texts.items()}
     found = near_duplicate_groups(docs, max_bits=2).collect()
@@ -225,3 +246,15 @@ def test_empty_tables_give_empty_results(docs):
     assert pack_sequences(none, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json").count() == 0
     assert score_documents(none, F.lit(True)).count() == 0
     assert none.select(predicted_language(fit_languages(none), F.col("text"))).count() == 0
+
+
+def test_empty_vector_url_and_token_tables(spark, docs, scratch_dir):
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert top_inner_products(vectors, F.col("vec_id") % 50 == 0).count() == 0
+    assert nearest_by_cosine(vectors, F.col("vec_id") % 50 == 0).count() == 0
+    assert judge_urls(spark.createDataFrame([], "url string"), [("example/", "block")]).count() == 0
+    none, files = docs.filter("false"), os.environ["TOKENIZER_DIR"]
+    ranks = f"{files}/byte_bpe_50k.tiktoken"
+    assert byte_bpe.decode_digest(byte_bpe.encode_documents(none, ranks), ranks).count() == 0
+    write_token_table(none, scratch_dir + "/no_ids", f"{files}/byte_bpe_50k.json")
+    assert read_token_table(spark, scratch_dir + "/no_ids").count() == 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kigyo.functions.text import fold_fullwidth_digits, unicode_digits_only
-from kigyo.operators.similarity import jaccard, probe_index, similar_pairs, token_index, trigram_set, with_trigrams
+from kigyo.operators.similarity import best_in_index, similar_pairs, token_index, with_trigrams
 from kigyo.operators.components import connected_components
 from kigyo.session import cut_lineage, fresh_path
 from kigyo.sources.tables import read_if_stored
@@ -170,6 +170,7 @@ def company_index(companies: DataFrame, path: str, threshold: float = LEAD_FUZZY
     Each number and each normalized name stands for the smallest company_id that has it.
     """
     spark = companies.sparkSession
+    path = f"{path}/format=2"  # an index in the first format is left alone
     done = spark.createDataFrame([(threshold,)], "threshold double")
     known = read_if_stored(spark, f"{path}/done", done.schema)
     if known is not None and known.first().threshold != threshold:
@@ -186,7 +187,7 @@ def company_index(companies: DataFrame, path: str, threshold: float = LEAD_FUZZY
     names = stored("names", named.groupBy("norm_name").agg(
         F.first("grams").alias("grams"), F.first("gsize").alias("gsize"), F.min("company_id").alias("cand_id")
     ))
-    frequencies, postings = token_index(names, "norm_name", threshold)
+    frequencies, postings = token_index(names, "cand_id", threshold)
     index = CompanyIndex(numbers, names, stored("frequencies", frequencies), stored("postings", postings), threshold)
     if known is None:
         done.write.parquet(f"{path}/done")  # last, so that an index left unfinished is made anew
@@ -197,8 +198,8 @@ def match_leads(leads: DataFrame, companies: DataFrame, index: CompanyIndex) ->
     """Match each (already de-duplicated) lead: by number, else fuzzy name, else none.
 
     ``index`` is the ``company_index`` of ``companies``.  Number matches are an
-    equi-join; fuzzy candidates are the indexed names that are similar enough,
-    the best per lead by a top-1 window.  Attributes are joined from the master
+    equi-join; each distinct name of the other leads gets the most similar
+    indexed name, if one is similar enough.  Attributes are joined from the master
     once, for the chosen company.
     """
     lead_cols = leads.select("lead_id", "company_name", "corporate_number")
@@ -210,12 +211,12 @@ def match_leads(leads: DataFrame, companies: DataFrame, index: CompanyIndex) ->
     unmatched = numbered.filter(F.col("num_company_id").isNull())
     # The trigram table feeds several joins; materializing it keeps the
     # Python normalization to one pass over the leads.
-    lead_sets = cut_lineage(with_trigrams(unmatched.select("lead_id", "company_name")))
-    pairs = probe_index(
-        lead_sets, "lead_id", index.names, "norm_name", index.frequencies, index.postings, index.threshold
+    lead_sets = cut_lineage(with_trigrams(unmatched.select("lead_id", "company_name")).filter(F.col("grams").isNotNull()))
+    lead_names = lead_sets.groupBy("norm_name").agg(F.first("grams").alias("grams"), F.first("gsize").alias("gsize"))
+    similar = best_in_index(
+        lead_names, "norm_name", index.names.drop("norm_name"), "cand_id", index.frequencies, index.postings, index.threshold
     )
-    w = Window.partitionBy("lead_id").orderBy(F.col("similarity").desc(), F.col("cand_id").asc())
-    best = pairs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(
+    best = lead_sets.select("lead_id", "norm_name").join(similar, "norm_name").select(
         "lead_id", F.col("cand_id").alias("fuzzy_company_id"), F.col("similarity").alias("fuzzy_similarity")
     )
     out = numbered.join(best, "lead_id", "left")

@@ -7,8 +7,9 @@ set.  Similarity is Jaccard: |A n B| / |A u B|.
 Threshold joins use prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006):
 order all tokens by ascending frequency; if J(A, B) >= t then the first
 |A| - ceil(t|A|) + 1 tokens of A and the matching prefix of B share a token.
-Only prefix tokens are joined, so common trigrams never produce candidates on
-their own, and sets whose sizes rule the threshold out are not paired; every
+Only prefix tokens are joined.  The place of a token in both orders bounds what
+the two sets can share from there on (Xiao et al., WWW 2008), and pairs that
+cannot reach the threshold are not made; every
 candidate is then verified exactly.  Identical names are
 collapsed to one node before joining, so a name repeated by many records
 produces one candidate, not all pairs of records.
@@ -24,6 +25,9 @@ from kigyo.functions.text import normalize_company_name
 # Slack subtracted before ceil() so that float rounding can only lengthen a prefix.
 _EPS = 1e-9
 
+# Sets up to this size are copied to each of their prefix tokens in an index; copies of longer ones would take too much room.
+_CARRIED = 128
+
 
 def trigram_set(n: Column) -> Column:
     """Distinct 3-code-point substrings of ``n`` ({n} when shorter; null for null or '')."""
@@ -59,13 +63,31 @@ def _token_frequencies(nodes: list[DataFrame], block: list[str]) -> DataFrame:
 
 
 def _prefix_tokens(nodes: DataFrame, freqs: DataFrame, key: str, block: list[str], threshold: float) -> DataFrame:
-    """(key, block..., gsize, tok) for the rarest |A| - ceil(t|A|) + 1 tokens of each set."""
-    ex = nodes.select(key, *block, "gsize", F.explode("grams").alias("tok")).join(freqs, [*block, "tok"])
-    ranked = ex.groupBy(key, *block, "gsize").agg(F.array_sort(F.collect_list(F.struct("freq", "tok"))).alias("r"))
-    plen = F.col("gsize") - F.ceil(F.col("gsize") * F.lit(threshold) - F.lit(_EPS)) + F.lit(1)
-    return ranked.select(key, *block, "gsize", F.explode(F.slice("r", F.lit(1), plen.cast("int"))).alias("e")).select(
-        key, *block, "gsize", F.col("e.tok").alias("tok")
-    )
+    """(key, block..., gsize, place, tok) for the rarest |A| - ceil(t|A|) + 1 tokens of each set; the rarest has place 0.
+
+    Tokens without a frequency come first.
+    """
+    ex = nodes.select(key, *block, "gsize", F.explode("grams").alias("tok")).join(freqs, [*block, "tok"], "left")
+    by_rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("freq", F.lit(0)).alias("freq"), "tok")))
+    ranked = ex.groupBy(key, *block, "gsize").agg(by_rarity.alias("r"))
+    prefix = F.slice("r", F.lit(1), _prefix_length(F.col("gsize"), threshold))
+    return ranked.select(key, *block, "gsize", F.posexplode(prefix["tok"]).alias("place", "tok"))
+
+
+def _prefix_length(size: Column, share: float) -> Column:
+    """How many of the rarest tokens of a set are certain to hold one of any ``share`` of its tokens."""
+    return (size - F.ceil(size * F.lit(share) - F.lit(_EPS)) + F.lit(1)).cast("int")
+
+
+def _least_overlap(threshold: float) -> float:
+    """Tokens that two sets share if their similarity is ``threshold``, as a share of the sum of their sizes."""
+    return threshold / (1 + threshold)
+
+
+def _can_reach(threshold: float) -> Column:
+    """Whether sets that first meet in a token at ``place`` and ``_place`` have enough tokens left from there on."""
+    left = F.least(F.col("gsize") - F.col("place"), F.col("_size") - F.col("_place"))
+    return left >= (F.col("gsize") + F.col("_size")) * F.lit(_least_overlap(threshold)) - F.lit(_EPS)
 
 
 def similar_pairs(
@@ -92,8 +114,8 @@ def similar_pairs(
     rp = lp if self_join else _prefix_tokens(rnodes, freqs, right_key, block, threshold)
     if self_join:
         rp = rp.withColumnRenamed(left_key, right_key)
-    sizes = F.least("gsize", "_other") >= F.greatest("gsize", "_other") * F.lit(threshold) - F.lit(_EPS)
-    cand = lp.join(rp.withColumnRenamed("gsize", "_other"), [*block, "tok"]).filter(sizes)
+    others = rp.withColumnsRenamed({"gsize": "_size", "place": "_place"})
+    cand = lp.join(others, [*block, "tok"]).filter(_can_reach(threshold))
     if self_join:
         cand = cand.filter(F.col(left_key) < F.col(right_key))
     cand = cand.select(left_key, right_key, *block).distinct()
@@ -108,10 +130,45 @@ def similar_pairs(
 
 
 def token_index(nodes: DataFrame, key: str, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """What ``probe_index`` needs to find ``nodes``: the frequency of each token, and the prefix tokens of each node."""
+    """What ``probe_index`` and ``best_in_index`` need to find ``nodes``: the frequency of each token, and the prefix tokens of each node.
+
+    Each prefix token comes with the whole set as ``codes``, unless that is a very long one.
+    """
     known = nodes.filter(F.col("grams").isNotNull())
     frequencies = _token_frequencies([known], [])
-    return frequencies, _prefix_tokens(known, frequencies, key, [], threshold)
+    carried = known.filter(F.col("gsize") <= _CARRIED).select(key, _codes(F.col("grams")).alias("codes"))
+    return frequencies, _prefix_tokens(known, frequencies, key, [], threshold).join(carried, key, "left")
+
+
+def _codes(grams: Column) -> Column:
+    """Each trigram as one number: 21 bits for each code point, counted from 1, and 0 where a short one has none."""
+
+    def code(gram: Column) -> Column:
+        points = [F.substring(gram, i, 1) for i in (1, 2, 3)]
+        first, second, third = ((F.ascii(c) + F.length(c)).cast("long") for c in points)
+        return F.shiftleft(first, 42) + F.shiftleft(second, 21) + third
+
+    return F.transform(grams, code)
+
+
+def candidates(probes: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
+    """Prefix tokens of ``probes`` joined with equal ones of ``postings``, where the two sets can reach the threshold.
+
+    The longer set of a pair needs its whole prefix, the other one only the part
+    that holds one of any 2t / (1 + t) of its tokens.  So frequent tokens, which
+    come last in a prefix, seldom meet on both sides.
+    """
+    share = 2 * _least_overlap(threshold)
+
+    def sides(size: str, place: str, whole: bool) -> Column:
+        """Whether the indexed set is the longer one, for each case in which the token is needed."""
+        in_both = F.col(place) < _prefix_length(F.col(size), share)
+        return F.explode(F.when(in_both, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(whole)))).alias("_longer")
+
+    ours = probes.withColumnsRenamed({"gsize": "_size", "place": "_place"})
+    ours = ours.select("*", sides("_size", "_place", False))
+    theirs = postings.select("*", sides("gsize", "place", True))
+    return ours.join(theirs, ["tok", "_longer"]).filter((F.col("_longer") == (F.col("gsize") > F.col("_size"))) & _can_reach(threshold))
 
 
 def probe_index(
@@ -123,12 +180,33 @@ def probe_index(
     fixes; tokens that no node has come first.  So the nodes' tokens are neither
     counted nor ranked again, and a few new rows can be sent to them.
     """
-    probes = left.filter(F.col("grams").isNotNull()).select(left_key, F.col("grams").alias("_grams"), F.col("gsize").alias("_size"))
-    tokens = probes.select(left_key, "_size", F.explode("_grams").alias("tok")).join(frequencies, "tok", "left")
-    ranked = tokens.groupBy(left_key, "_size").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("freq", F.lit(0)).alias("freq"), "tok"))).alias("r"))
-    length = F.col("_size") - F.ceil(F.col("_size") * F.lit(threshold) - F.lit(_EPS)) + F.lit(1)
-    prefix = ranked.select(left_key, "_size", F.explode(F.slice("r", F.lit(1), length.cast("int"))["tok"]).alias("tok"))
-    sizes = F.least("gsize", "_size") >= F.greatest("gsize", "_size") * F.lit(threshold) - F.lit(_EPS)
-    found = prefix.join(postings, "tok").filter(sizes).select(left_key, key).distinct()
-    paired = found.join(probes.select(left_key, "_grams"), left_key).join(nodes, key)
+    probes = left.filter(F.col("grams").isNotNull())
+    found = candidates(_prefix_tokens(probes, frequencies, left_key, [], threshold), postings, threshold).select(left_key, key).distinct()
+    paired = found.join(probes.select(left_key, F.col("grams").alias("_grams")), left_key).join(nodes, key)
     return paired.withColumn("similarity", jaccard(F.col("_grams"), F.col("grams"))).filter(F.col("similarity") >= threshold).drop("_grams")
+
+
+def best_in_index(
+    left: DataFrame, left_key: str, nodes: DataFrame, key: str, frequencies: DataFrame, postings: DataFrame, threshold: float
+) -> DataFrame:
+    """For each row of ``left`` the most similar node that ``probe_index`` finds, the smallest ``key`` on ties: (left_key, key, similarity).
+
+    Names of one trade share most of their trigrams, so the pairs above the
+    threshold grow much faster than the names.  They are compared where their
+    tokens meet, and only the smallest key for each similarity of a row leaves
+    the task.  Very long sets, which are not copied to their tokens, are found by
+    ``probe_index``.
+    """
+    probes = left.filter(F.col("grams").isNotNull()).select(left_key, "grams", "gsize")
+    short = probes.filter(F.col("gsize") <= _CARRIED)
+    tokens = _prefix_tokens(short, frequencies, left_key, [], threshold).join(short.select(left_key, _codes(F.col("grams")).alias("_codes")), left_key)
+    near = candidates(tokens, postings.filter(F.col("codes").isNotNull()), threshold)
+    near = near.select(left_key, key, jaccard(F.col("_codes"), F.col("codes")).alias("similarity")).filter(F.col("similarity") >= threshold)
+
+    # A pair with a very long set has no set that is much shorter.
+    longer = F.col("gsize") >= _CARRIED * threshold
+    far = probe_index(probes.filter(longer), left_key, nodes, key, frequencies, postings.filter(longer), threshold)
+    found = near.unionByName(far.select(left_key, key, "similarity"))
+    smallest = found.groupBy(left_key, "similarity").agg(F.min(key).alias(key))
+    best = smallest.groupBy(left_key).agg(F.min(F.struct((-F.col("similarity")).alias("distance"), key)).alias("best"))
+    return best.select(left_key, f"best.{key}", (-F.col("best.distance")).alias("similarity"))

@@ -1,6 +1,6 @@
 """Stored profile pages: extraction, fingerprints, company links and crawl planning.
 
-HTML is parsed once per page in an Arrow-batched ``mapInPandas`` task; all
+HTML is parsed once per page in an Arrow-batched ``mapInArrow`` task; all
 later cleaning (stripping, digit joining, hashing, URL trimming) runs as native
 expressions.  Only the columns the parser needs cross into Python.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
@@ -21,6 +21,8 @@ from kigyo.sources.tables import read_if_stored
 
 PROFILE_SOURCE = "corporate_profile"
 
+_PAGES_AT_ONCE = 500
+
 _PARSED = StructType(
     [
         StructField("page_id", LongType()),
@@ -59,25 +61,31 @@ def page_fingerprint(pages: DataFrame) -> DataFrame:
     )
 
 
-def parse_pages(pages: DataFrame, selectors: ProfileSelectors = ProfileSelectors()) -> DataFrame:
-    """Raw profile texts and resolved links of every status-200 page."""
+def parse_batches(batches: Iterator[pa.RecordBatch], selectors: ProfileSelectors) -> Iterator[pa.RecordBatch]:
+    """The columns of ``_PARSED`` for batches of pages.
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            parsed = [parse_profile(h, u, selectors) for h, u in zip(b["html"], b["url"])]
-            out = b.drop(columns=["html"])
-            for key in ("company_name_text", "corporate_number", "address_text", "employee_count_text",
-                        "business_description_text", "links"):
-                out[key] = [p[key] for p in parsed]
-            yield out[[f.name for f in _PARSED.fields]]
+    Only one page at a time is held as a Python string, and results leave in
+    small batches, so a task needs little more memory than the batch it was sent.
+    """
+    texts = [f.name for f in _PARSED.fields if f.name.endswith("_text")] + ["corporate_number"]
+    types = dict.fromkeys(texts, pa.string()) | {"links": pa.list_(pa.string())}
+    for batch in batches:
+        for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
+            part = batch.slice(start, _PAGES_AT_ONCE)
+            parsed = [parse_profile(html.as_py(), url.as_py(), selectors) for html, url in zip(part.column("html"), part.column("url"))]
+            columns = {name: pa.array([p[name] for p in parsed], kind) for name, kind in types.items()}
+            yield pa.RecordBatch.from_pydict({f.name: columns[f.name] if f.name in columns else part.column(f.name) for f in _PARSED.fields})
 
+
+def parse_pages(pages: DataFrame, selectors: ProfileSelectors = ProfileSelectors()) -> DataFrame:
+    """Raw profile texts and resolved links of every status-200 page."""
     ok = pages.filter(F.col("status") == 200).select(
         "page_id", "url", "fetched_at",
         sha256_hex(F.col("html")).alias("content_hash"),
         F.octet_length(F.col("html")).cast("long").alias("raw_html_length"),
         "html",
     )
-    return ok.mapInPandas(parse, _PARSED)
+    return ok.mapInArrow(lambda batches: parse_batches(batches, selectors), _PARSED)
 
 
 def records_from_parsed(parsed: DataFrame, *others: str) -> DataFrame:

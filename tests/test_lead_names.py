@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from kigyo.operators.matching import lead_matching
+from kigyo.plans.matching import run_lead_matching
+from kigyo.session import fresh_path
 
 DAY = dt.datetime(2024, 6, 30)
 COMPANIES = "company_id long, company_name string, corporate_number string, prefecture_code string, industry_code string, employee_count int"
@@ -24,3 +26,10 @@ def test_all_leads_of_one_name_get_the_nearest_company_of_the_smallest_id(spark)
     leads = _leads(spark, *["カキクケコンサルティング"] * 40, "サシスセコンサルティング", "キクケコンサルティング", None)
     found = {row.lead_id: (row.match_type, row.company_id) for row in lead_matching(leads, companies).collect()}
     assert found == {i: ("fuzzy", 1) for i in range(40)} | {40: ("none", None), 41: ("fuzzy", 1), 42: ("none", None)}
+
+
+def test_firms_of_one_trade_that_match_no_company_are_to_be_crawled(spark):
+    companies = _companies(spark, *(f"{a}{b}ウエコンサルティング" for a in "アイウエオ" for b in "カキクケコ"))
+    leads = _leads(spark, *(f"{a}{b}ヌネコンサルティング" for a in "サシスセソ" for b in "タチツテト"), "アカウエコンサルティング")
+    asked = run_lead_matching(spark, leads, companies, fresh_path(spark, "test_requests")).crawl_requests
+    assert sorted(row.lead_id for row in asked.collect()) == list(range(25))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from kigyo.operators.matching import lead_matching
+from pyspark.sql import functions as F
+
+from kigyo.operators.matching import company_index, lead_matching
 from kigyo.plans.matching import run_lead_matching
 from kigyo.session import fresh_path
 
@@ -33,3 +35,13 @@ def test_firms_of_one_trade_that_match_no_company_are_to_be_crawled(spark):
     leads = _leads(spark, *(f"{a}{b}ヌネコンサルティング" for a in "サシスセソ" for b in "タチツテト"), "アカウエコンサルティング")
     asked = run_lead_matching(spark, leads, companies, fresh_path(spark, "test_requests")).crawl_requests
     assert sorted(row.lead_id for row in asked.collect()) == list(range(25))
+
+
+def test_an_index_in_an_earlier_format_is_not_read(spark):
+    """A stream that goes on with newer code makes its index anew, beside the old one."""
+    path = fresh_path(spark, "test_index")
+    spark.createDataFrame([(0.6,)], "threshold double").write.parquet(f"{path}/done")
+    companies = _companies(spark, "アイウエ")
+    for _ in range(2):
+        index = company_index(companies, path)
+        assert index.postings.filter(F.col("place") == 0).count() == 1 and index.names.count() == 1

@@ -19,6 +19,7 @@ from kigyo.llm.language_id import fit_languages, predicted_language
 from kigyo.llm.language_model import score_documents
 from kigyo.llm.packing import pack_sequences
 from kigyo.llm.pivot_search import top_inner_products
+from kigyo.llm.recurrent import RecurrentModel
 from kigyo.llm.repeated_passages import remove_repeated_passages
 from kigyo.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from kigyo.llm.text import byte_words
@@ -80,6 +81,30 @@ def test_network_reads_every_training_document_once(docs, texts, monkeypatch):
     assert sum(repeated in part for part in rounds) > 1
 
 
+def _network():
+    rng = np.random.default_rng(4)
+    network = RecurrentModel.initial(np.arange(300, 0, -1), np.full(4, 9.0))
+    for weights in network.weights.values():
+        weights += rng.normal(0, 0.1, weights.shape).astype(np.float32)
+    return network, rng
+
+
+def test_network_gives_chances_that_add_up_to_one():
+    network, rng = _network()
+    begin = rng.integers(0, 304, 5)
+    tokens = np.concatenate([[*begin, last] for last in range(304)])
+    whole = network.score(tokens, np.arange(305) * 6)
+    assert np.exp(whole - network.score(begin, np.array([0, 5]))[0]).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_network_takes_exponentials_for_many_tokens_at_once(monkeypatch):
+    network, rng = _network()
+    tokens, calls, exp = rng.integers(0, 304, 20_000), [], np.exp
+    monkeypatch.setattr(np, "exp", lambda *args, **more: calls.append(1) or exp(*args, **more))
+    network.score(tokens, np.array([0, 5_000, 20_000]))
+    assert len(calls) <= 10
+
+
 def test_vector_searches_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=8).tolist()) for i in range(300)]
